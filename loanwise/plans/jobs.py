@@ -135,3 +135,181 @@ def loan_model_inputs_job(spark: SparkSession, location: str) -> DataFrame:
 
 def loan_training_rows_job(spark: SparkSession, location: str) -> DataFrame:
     return fe.loan_training_rows(loan_model_inputs_job(spark, location))
+
+
+# Preprocessing, fitting, scoring and evaluation over the base loans' model rows.
+
+from loanwise.operators import fit as fi  # noqa: E402
+from loanwise.operators import metrics as me  # noqa: E402
+from loanwise.operators import preprocess as pp  # noqa: E402
+from loanwise.operators import scoring as sc  # noqa: E402
+from loanwise.operators import trees as tr  # noqa: E402
+from loanwise.plans import training as tn  # noqa: E402
+from loanwise.session import run_folder, shared_dir  # noqa: E402
+
+
+def _model_rows(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    rows = loan_model_inputs_job(spark, location)
+    return rows, fe.loan_training_rows(rows)
+
+
+def _fitted(spark: SparkSession, location: str) -> tuple[DataFrame, tn.Fitted]:
+    rows, train = _model_rows(spark, location)
+    shared_dir(spark)
+    return rows, tn.fit_artifacts(train.checkpoint())
+
+
+def clean_model_inputs_job(spark: SparkSession, location: str) -> DataFrame:
+    return pp.clean_model_inputs(loan_model_inputs_job(spark, location))
+
+
+def fit_fill_values_job(spark: SparkSession, location: str) -> DataFrame:
+    return fi.fit_fill_values(pp.clean_model_inputs(_model_rows(spark, location)[1]))
+
+
+def fit_fill_values_approx_job(spark: SparkSession, location: str) -> DataFrame:
+    return fi.fit_fill_values(pp.clean_model_inputs(_model_rows(spark, location)[1]), approximate=True)
+
+
+def impute_features_job(spark: SparkSession, location: str) -> DataFrame:
+    rows, fitted = _fitted(spark, location)
+    return pp.impute_features(pp.clean_model_inputs(rows), fitted.artifacts)
+
+
+def fit_frequent_levels_job(spark: SparkSession, location: str) -> DataFrame:
+    return _fitted(spark, location)[1].levels
+
+
+def fold_rare_levels_job(spark: SparkSession, location: str) -> DataFrame:
+    rows, fitted = _fitted(spark, location)
+    return pp.fold_rare_levels(pp.impute_features(pp.clean_model_inputs(rows), fitted.artifacts), fitted.artifacts)
+
+
+def fold_to_mode_job(spark: SparkSession, location: str) -> DataFrame:
+    rows, fitted = _fitted(spark, location)
+    return pp.fold_levels_to_mode(pp.impute_features(pp.clean_model_inputs(rows), fitted.artifacts), fitted.artifacts)
+
+
+def fit_target_encodings_job(spark: SparkSession, location: str) -> DataFrame:
+    return _fitted(spark, location)[1].encodings
+
+
+def target_encode_features_job(spark: SparkSession, location: str) -> DataFrame:
+    rows, fitted = _fitted(spark, location)
+    a = fitted.artifacts
+    return pp.target_encode_features(pp.fold_rare_levels(pp.impute_features(pp.clean_model_inputs(rows), a), a), a)
+
+
+def preprocess_features_job(spark: SparkSession, location: str) -> DataFrame:
+    rows, fitted = _fitted(spark, location)
+    return pp.preprocess_features(rows, fitted.artifacts)
+
+
+def score_golden_model_job(spark: SparkSession, location: str) -> DataFrame:
+    return sc.score_golden_model(loan_model_inputs_job(spark, location))
+
+
+# A hand-written stand-in ensemble over several encoded inputs, with missing
+# values routed left in some splits and right in others.
+STAND_IN_ENSEMBLE = tr.TreeModel(
+    nodes=(
+        (0, 0, "pti_x", 0.15, 1, 2, 2, None),
+        (0, 1, "salary_x", 3000.0, 3, 4, 3, None),
+        (0, 2, None, None, None, None, None, 0.4),
+        (0, 3, None, None, None, None, None, 0.1),
+        (0, 4, None, None, None, None, None, -0.3),
+        (1, 0, "state_x", 0.2, 1, 2, 1, None),
+        (1, 1, None, None, None, None, None, -0.2),
+        (1, 2, "customer_age_x", 30.0, 3, 4, 4, None),
+        (1, 3, None, None, None, None, None, 0.35),
+        (1, 4, None, None, None, None, None, 0.05),
+        (2, 0, "affiliate_x", 0.25, 1, 2, 2, None),
+        (2, 1, None, None, None, None, None, -0.15),
+        (2, 2, None, None, None, None, None, 0.2),
+    ),
+    base_margin=-1.2,
+)
+
+
+def score_tree_ensemble_job(spark: SparkSession, location: str) -> DataFrame:
+    return tr.score_tree_ensemble(preprocess_features_job(spark, location), STAND_IN_ENSEMBLE)
+
+
+def fit_gbt_model_job(spark: SparkSession, location: str) -> DataFrame:
+    train = _model_rows(spark, location)[1]
+    return tn.fit_gbt_model(train, run_folder(spark, "fit_gbt_model"))[1]
+
+
+def train_fpd_model_job(spark: SparkSession, location: str) -> DataFrame:
+    train = _model_rows(spark, location)[1]
+    return tn.train_fpd_model(train, run_folder(spark, "train_fpd_model"))
+
+
+def score_batch_job(spark: SparkSession, location: str) -> DataFrame:
+    rows, train = _model_rows(spark, location)
+    folder = run_folder(spark, "score_batch")
+    tn.train_fpd_model(train, folder)
+    return tn.score_saved(rows, folder, folder + "-scored")
+
+
+def _golden_scores(spark: SparkSession, location: str) -> DataFrame:
+    return sc.score_golden_model(loan_model_inputs_job(spark, location))
+
+
+def roc_auc_job(spark: SparkSession, location: str) -> DataFrame:
+    return me.roc_auc(_golden_scores(spark, location))
+
+
+def roc_auc_binned_job(spark: SparkSession, location: str) -> DataFrame:
+    return me.roc_auc_binned(_golden_scores(spark, location))
+
+
+def confusion_matrix_job(spark: SparkSession, location: str) -> DataFrame:
+    return me.confusion_matrix(_golden_scores(spark, location))
+
+
+def classification_rates_job(spark: SparkSession, location: str) -> DataFrame:
+    return me.classification_rates(_golden_scores(spark, location))
+
+
+# Scoring requests.
+
+from loanwise.plans import requests as rq  # noqa: E402
+from loanwise.sources import requests as sr  # noqa: E402
+
+
+def _requests(spark: SparkSession, location: str) -> DataFrame:
+    return _tables(spark, location, "score_requests")["score_requests"]
+
+
+def parse_score_requests_job(spark: SparkSession, location: str) -> DataFrame:
+    return sr.parse_score_requests(_requests(spark, location))
+
+
+def request_model_inputs_job(spark: SparkSession, location: str) -> DataFrame:
+    return sr.request_model_inputs(sr.parse_score_requests(_requests(spark, location)))
+
+
+def score_requests_job(spark: SparkSession, location: str) -> DataFrame:
+    return rq.score_requests(_requests(spark, location))
+
+
+def format_score_responses_job(spark: SparkSession, location: str) -> DataFrame:
+    return rq.format_score_responses(rq.score_requests(_requests(spark, location)))
+
+
+# Streaming scorers: consume the table as a stream until caught up, then read the result.
+
+import os as _os  # noqa: E402
+
+from loanwise.streaming import scoring as st  # noqa: E402
+
+
+def score_request_stream_job(spark: SparkSession, location: str) -> DataFrame:
+    folder = run_folder(spark, "score_request_stream")
+    return st.run_until_caught_up(st.request_stream(spark, location), _os.path.join(folder, "out"), _os.path.join(folder, "checkpoint"))
+
+
+def score_loan_stream_job(spark: SparkSession, location: str) -> DataFrame:
+    folder = run_folder(spark, "score_loan_stream")
+    return st.run_until_caught_up(st.loan_stream(spark, location), _os.path.join(folder, "out"), _os.path.join(folder, "checkpoint"))

@@ -18,10 +18,19 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is configured."""
+    """The session's shared checkpoint folder.
+
+    When the session names none, one is chosen and recorded in the session:
+    a fresh temporary folder for a local master, else a folder under the
+    warehouse directory, which a cluster keeps on shared storage.
+    """
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage before running this job")
+        if spark.sparkContext.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="loanwise-ckpt-")
+        else:
+            path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_loanwise_checkpoints")
+        spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

@@ -88,3 +88,24 @@ def load_sources(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out if parts else spark.createDataFrame([], "table_name string, row_count bigint, column_count int")
+
+
+def stream_source_path(path: str) -> str:
+    """A path a file stream source can watch.
+
+    Tables are normally folders, which a stream watches for new files.  A
+    table stored as one local file is watched through a glob that matches
+    only that file, since the source needs a folder to list.
+    """
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return os.path.join(folder, f"[{name[0]}]{name[1:]}")
+    return path
+
+
+def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of its files, with its declared schema."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_source_path(table_path(location, name)))
