@@ -7,12 +7,25 @@ date of the feature table defaults to ``AS_OF``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanwise.operators import customers as cu
+from loanwise.operators import fit as fi
 from loanwise.operators import loans as lo
+from loanwise.operators import metrics as me
+from loanwise.operators import preprocess as pp
+from loanwise.operators import scoring as sc
+from loanwise.operators import trees as tr
 from loanwise.plans import features as fe
-from loanwise.sources.tables import read_tables
+from loanwise.plans import requests as rq
+from loanwise.plans import training as tn
+from loanwise.session import run_folder, shared_dir
+from loanwise.sources import requests as sr
+from loanwise.sources.schemas import SOURCE_TABLES
+from loanwise.sources.tables import load_sources, read_tables
+from loanwise.streaming import scoring as st
 
 # As-of date of the delinquency snapshot used by the feature table.
 AS_OF = "2022-01-01"
@@ -28,9 +41,6 @@ def _base(spark: SparkSession, location: str, *more: str) -> tuple[DataFrame, di
 
 
 def load_sources_job(spark: SparkSession, location: str) -> DataFrame:
-    from loanwise.sources.tables import load_sources
-    from loanwise.sources.schemas import SOURCE_TABLES
-
     return load_sources(read_tables(spark, location, SOURCE_TABLES))
 
 
@@ -137,17 +147,6 @@ def loan_training_rows_job(spark: SparkSession, location: str) -> DataFrame:
     return fe.loan_training_rows(loan_model_inputs_job(spark, location))
 
 
-# Preprocessing, fitting, scoring and evaluation over the base loans' model rows.
-
-from loanwise.operators import fit as fi  # noqa: E402
-from loanwise.operators import metrics as me  # noqa: E402
-from loanwise.operators import preprocess as pp  # noqa: E402
-from loanwise.operators import scoring as sc  # noqa: E402
-from loanwise.operators import trees as tr  # noqa: E402
-from loanwise.plans import training as tn  # noqa: E402
-from loanwise.session import run_folder, shared_dir  # noqa: E402
-
-
 def _model_rows(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     rows = loan_model_inputs_job(spark, location)
     return rows, fe.loan_training_rows(rows)
@@ -209,30 +208,8 @@ def score_golden_model_job(spark: SparkSession, location: str) -> DataFrame:
     return sc.score_golden_model(loan_model_inputs_job(spark, location))
 
 
-# A hand-written stand-in ensemble over several encoded inputs, with missing
-# values routed left in some splits and right in others.
-STAND_IN_ENSEMBLE = tr.TreeModel(
-    nodes=(
-        (0, 0, "pti_x", 0.15, 1, 2, 2, None),
-        (0, 1, "salary_x", 3000.0, 3, 4, 3, None),
-        (0, 2, None, None, None, None, None, 0.4),
-        (0, 3, None, None, None, None, None, 0.1),
-        (0, 4, None, None, None, None, None, -0.3),
-        (1, 0, "state_x", 0.2, 1, 2, 1, None),
-        (1, 1, None, None, None, None, None, -0.2),
-        (1, 2, "customer_age_x", 30.0, 3, 4, 4, None),
-        (1, 3, None, None, None, None, None, 0.35),
-        (1, 4, None, None, None, None, None, 0.05),
-        (2, 0, "affiliate_x", 0.25, 1, 2, 2, None),
-        (2, 1, None, None, None, None, None, -0.15),
-        (2, 2, None, None, None, None, None, 0.2),
-    ),
-    base_margin=-1.2,
-)
-
-
 def score_tree_ensemble_job(spark: SparkSession, location: str) -> DataFrame:
-    return tr.score_tree_ensemble(preprocess_features_job(spark, location), STAND_IN_ENSEMBLE)
+    return tr.score_tree_ensemble(preprocess_features_job(spark, location), sc.STAND_IN_ENSEMBLE)
 
 
 def fit_gbt_model_job(spark: SparkSession, location: str) -> DataFrame:
@@ -272,12 +249,6 @@ def classification_rates_job(spark: SparkSession, location: str) -> DataFrame:
     return me.classification_rates(_golden_scores(spark, location))
 
 
-# Scoring requests.
-
-from loanwise.plans import requests as rq  # noqa: E402
-from loanwise.sources import requests as sr  # noqa: E402
-
-
 def _requests(spark: SparkSession, location: str) -> DataFrame:
     return _tables(spark, location, "score_requests")["score_requests"]
 
@@ -298,18 +269,11 @@ def format_score_responses_job(spark: SparkSession, location: str) -> DataFrame:
     return rq.format_score_responses(rq.score_requests(_requests(spark, location)))
 
 
-# Streaming scorers: consume the table as a stream until caught up, then read the result.
-
-import os as _os  # noqa: E402
-
-from loanwise.streaming import scoring as st  # noqa: E402
-
-
 def score_request_stream_job(spark: SparkSession, location: str) -> DataFrame:
     folder = run_folder(spark, "score_request_stream")
-    return st.run_until_caught_up(st.request_stream(spark, location), _os.path.join(folder, "out"), _os.path.join(folder, "checkpoint"))
+    return st.run_until_caught_up(st.request_stream(spark, location), os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
 
 
 def score_loan_stream_job(spark: SparkSession, location: str) -> DataFrame:
     folder = run_folder(spark, "score_loan_stream")
-    return st.run_until_caught_up(st.loan_stream(spark, location), _os.path.join(folder, "out"), _os.path.join(folder, "checkpoint"))
+    return st.run_until_caught_up(st.loan_stream(spark, location), os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))

@@ -48,4 +48,8 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_body(dep).strip().rstrip(';')}\n)" for dep in deps)
-    return f"WITH {ctes}\n{body}"
+    lines = [line for line in body.splitlines() if not line.lstrip().startswith("--")]
+    query = "\n".join(lines).strip()
+    if query[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{query[5:]}"
+    return f"WITH {ctes}\n{query}"
