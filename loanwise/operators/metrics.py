@@ -3,8 +3,10 @@
 The exact AUC sums, over distinct scores, positives times (negatives below +
 half the negatives tied).  Negatives below a score need a running sum in
 score order; an unpartitioned window would run in one task, so distinct
-scores are range-bucketed by approximate quantiles, each bucket runs its own
-window, and per-bucket offsets (at most ``buckets`` numbers) are added back.
+scores are range-bucketed by approximate quantiles (one bucket per
+``scores_per_bucket`` distinct scores, at most ``max_buckets``), each bucket
+runs its own window, and per-bucket offsets (a table of at most
+``max_buckets`` rows, so it is broadcast) are joined back.
 """
 
 from __future__ import annotations
@@ -32,25 +34,31 @@ def _result(spark, auc, positives, negatives) -> DataFrame:
     return spark.createDataFrame([(auc, positives, negatives)], "auc double, positives bigint, negatives bigint")
 
 
-def roc_auc(df: DataFrame, label: str = "is_fpd", score: str = "p1", buckets: int = 1024) -> DataFrame:
+def roc_auc(df: DataFrame, label: str = "is_fpd", score: str = "p1", max_buckets: int = 1024,
+            scores_per_bucket: int = 50_000) -> DataFrame:
     """Exact ROC AUC with ties counting half; NULL when a class is absent."""
     rows = _labelled(df, label, score)
     per_score = rows.groupBy("_s").agg(
         F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg")
     )
-    totals = per_score.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).first()
+    totals = per_score.agg(
+        F.sum("_pos").alias("p"), F.sum("_neg").alias("n"), F.count(F.lit(1)).alias("distinct")
+    ).first()
     positives, negatives = int(totals["p"] or 0), int(totals["n"] or 0)
     spark = df.sparkSession
     if positives == 0 or negatives == 0:
         return _result(spark, None, positives, negatives)
-    probs = [i / buckets for i in range(1, buckets)]
-    bucketed = _bucketed(per_score, probs, 1.0 / (4 * buckets))
+    buckets = max(1, min(max_buckets, totals["distinct"] // scores_per_bucket))
+    if buckets > 1:
+        bucketed = _bucketed(per_score, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    else:
+        bucketed = per_score.withColumn("_b", F.lit(0.0))
     per_bucket = sorted((r["_b"], r["n"]) for r in bucketed.groupBy("_b").agg(F.sum("_neg").alias("n")).collect())
-    offsets = dict(zip([b for b, _ in per_bucket], accumulate([0] + [n for _, n in per_bucket[:-1]])))
-    offset = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(int(o)))])
+    starts = accumulate([0] + [n for _, n in per_bucket[:-1]])
+    offsets = spark.createDataFrame([(b, int(o)) for (b, _), o in zip(per_bucket, starts)], "_b double, _offset bigint")
     below = F.sum("_neg").over(Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1))
-    pairs = bucketed.select(
-        (F.col("_pos").cast("double") * (F.coalesce(below, F.lit(0)) + offset[F.col("_b")] + F.col("_neg") / 2.0)).alias("w")
+    pairs = bucketed.join(F.broadcast(offsets), "_b").select(
+        (F.col("_pos").cast("double") * (F.coalesce(below, F.lit(0)) + F.col("_offset") + F.col("_neg") / 2.0)).alias("w")
     )
     total = pairs.agg(F.sum("w").alias("w")).first()["w"]
     return _result(spark, total / (positives * negatives), positives, negatives)

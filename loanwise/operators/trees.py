@@ -40,7 +40,7 @@ NODE_SCHEMA = T.StructType([
 ])
 
 # Models with at most this many nodes are compiled to expressions by default.
-EXPRESSION_NODE_LIMIT = 256
+EXPRESSION_NODE_LIMIT = 64
 
 
 @dataclass(frozen=True)

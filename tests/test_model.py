@@ -62,7 +62,7 @@ def test_auc_matches_pairwise_count_with_ties(spark):
     labels = [rng.randint(0, 1) for _ in range(600)]
     scores = [round(rng.random() * (1 + y), 2) for y in labels]
     df = spark.createDataFrame(list(zip(labels, scores)), "is_fpd int, p1 double")
-    exact = me.roc_auc(df, buckets=16).first()
+    exact = me.roc_auc(df, scores_per_bucket=10).first()
     assert exact["auc"] == pytest.approx(brute_auc(labels, scores), abs=1e-12)
     assert abs(me.roc_auc_binned(df).first()["auc"] - exact["auc"]) <= 0.005
     empty = spark.createDataFrame([(1, 0.3), (None, 0.2)], "is_fpd int, p1 double")
