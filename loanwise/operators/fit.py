@@ -67,11 +67,18 @@ def exact_medians(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> dict
     long = _long_form(values, list(bounds), "double")
     lo_of = F.coalesce(*[F.when(F.col("feature") == c, F.lit(b[1])) for c, b in bounds.items()])
     hi_of = F.coalesce(*[F.when(F.col("feature") == c, F.lit(b[2])) for c, b in bounds.items()])
-    tagged = long.withColumn("_below", F.col("value") < lo_of).withColumn("_inside", F.col("value").between(lo_of, hi_of))
-    below = {r["feature"]: r["n"] for r in tagged.where("_below").groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # One grouped pass: values below the bracket share a NULL key (their count),
+    # values inside it keep their own key, values above it are dropped.
+    kept = long.where(F.col("value") <= hi_of).select(
+        "feature", F.when(F.col("value") >= lo_of, F.col("value")).alias("value")
+    )
+    below: dict[str, int] = {}
     inside: dict[str, list[tuple[float, int]]] = {}
-    for r in tagged.where("_inside").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).collect():
-        inside.setdefault(r["feature"], []).append((r["value"], r["n"]))
+    for r in kept.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).collect():
+        if r["value"] is None:
+            below[r["feature"]] = r["n"]
+        else:
+            inside.setdefault(r["feature"], []).append((r["value"], r["n"]))
     retry = []
     for c, (n, lo, hi) in bounds.items():
         ranks = ((n - 1) // 2, n // 2)

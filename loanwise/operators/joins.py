@@ -6,11 +6,12 @@
   being sorted in one task.
 * ``band_join`` keeps the day band inside the join condition, so Spark plans a
   hash or sort-merge equi-join with a residual predicate, never a nested loop.
-* ``left_join_hot_keys`` is a left outer join written as an inner join plus an
-  anti join for the unmatched rows.  Adaptive execution can split a skewed
-  partition on either side of an inner join, but not on the right side of a
-  left outer join; the anti join reads only distinct right keys, which are
-  pre-aggregated map-side.
+* ``left_join_hot_keys`` is a left outer join written as one inner join.
+  Adaptive execution can split a skewed partition on either side of an inner
+  join, but not on the right side of a left outer join.  The right side gets
+  one all-NULL marker row for every left key it lacks (and one for the NULL
+  key), so each left row still matches at least once.  The key sets are
+  distinct values, pre-aggregated map-side, and the left plan runs once.
 """
 
 from __future__ import annotations
@@ -48,17 +49,22 @@ def band_join(
     return left.join(r, cond, "left").drop("_band_key")
 
 
-def left_join_hot_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def left_join_hot_keys(left: DataFrame, right: DataFrame, on: str, left_keys: DataFrame | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (``on``), safe when a few keys hold most right rows.
 
     Rows whose key is NULL or unmatched keep NULLs in the right columns, like
     a left outer join; the result has the left columns then the right ones.
+    ``left_keys`` may name a cheaper source of the left keys (any table whose
+    ``on`` column holds at least every non-NULL left key); by default they
+    are read from ``left`` itself.
     """
     right = right.where(F.col(on).isNotNull())
     right_cols = [c for c in right.columns if c != on]
-    matched = left.join(right, on, "inner")
-    keys = right.select(on).distinct()
-    unmatched = left.join(keys, on, "left_anti")
     fields = {f.name: f.dataType for f in right.schema.fields}
-    unmatched = unmatched.select(*left.columns, *[F.lit(None).cast(fields[c]).alias(c) for c in right_cols])
-    return matched.select(*left.columns, *right_cols).unionByName(unmatched)
+    keys = (left if left_keys is None else left_keys).select(on).where(F.col(on).isNotNull()).distinct()
+    missing = keys.join(right.select(on).distinct(), on, "left_anti")
+    null_key = left.sparkSession.range(1).select(F.lit(None).cast(fields[on]).alias(on))
+    markers = missing.unionByName(null_key).select(on, *[F.lit(None).cast(fields[c]).alias(c) for c in right_cols])
+    padded = right.select(on, *right_cols).unionByName(markers).withColumnRenamed(on, "_hot_key")
+    joined = left.join(padded, left[on].eqNullSafe(padded["_hot_key"]), "inner")
+    return joined.select(*left.columns, *right_cols)

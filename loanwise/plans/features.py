@@ -112,7 +112,8 @@ def loan_features(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataFra
         "customer_age": year_span("dob", "funding_date"),
         "ssn_key": F.rtrim("ssn"),
     })
-    df = left_join_hot_keys(df, inquiry_rows(t["inquiries"]).drop("inquiry_id"), "ssn_key")
+    ssn_keys = t["applicants"].select(F.rtrim(normalize_ssn("ssn")).alias("ssn_key"))
+    df = left_join_hot_keys(df, inquiry_rows(t["inquiries"]).drop("inquiry_id"), "ssn_key", ssn_keys)
     df = df.withColumn("email_address", F.explode_outer("emails"))
     df = df.withColumn("email_domain", email_domain("email_address"))
     return df.select(*FEATURE_COLUMNS)

@@ -152,10 +152,20 @@ def _model_rows(spark: SparkSession, location: str) -> tuple[DataFrame, DataFram
     return rows, fe.loan_training_rows(rows)
 
 
-def _fitted(spark: SparkSession, location: str) -> tuple[DataFrame, tn.Fitted]:
+def _checkpointed_training_rows(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Model rows, and the labelled rows written once to the shared folder.
+
+    The fits read the labelled rows several times; the checkpoint keeps them
+    from recomputing the feature plan on each pass.
+    """
     rows, train = _model_rows(spark, location)
     shared_dir(spark)
-    return rows, tn.fit_artifacts(train.checkpoint())
+    return rows, train.checkpoint()
+
+
+def _fitted(spark: SparkSession, location: str) -> tuple[DataFrame, tn.Fitted]:
+    rows, train = _checkpointed_training_rows(spark, location)
+    return rows, tn.fit_artifacts(train)
 
 
 def clean_model_inputs_job(spark: SparkSession, location: str) -> DataFrame:
@@ -163,11 +173,11 @@ def clean_model_inputs_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fit_fill_values_job(spark: SparkSession, location: str) -> DataFrame:
-    return fi.fit_fill_values(pp.clean_model_inputs(_model_rows(spark, location)[1]))
+    return fi.fit_fill_values(pp.clean_model_inputs(_checkpointed_training_rows(spark, location)[1]))
 
 
 def fit_fill_values_approx_job(spark: SparkSession, location: str) -> DataFrame:
-    return fi.fit_fill_values(pp.clean_model_inputs(_model_rows(spark, location)[1]), approximate=True)
+    return fi.fit_fill_values(pp.clean_model_inputs(_checkpointed_training_rows(spark, location)[1]), approximate=True)
 
 
 def impute_features_job(spark: SparkSession, location: str) -> DataFrame:
