@@ -16,27 +16,25 @@ from loanwise.operators.preprocess import Artifacts, encoded, encoded_name
 from loanwise.operators.scoring import STAND_IN_ARTIFACTS, STAND_IN_MODEL
 from loanwise.operators.trees import TreeModel, margin_expression
 from loanwise.plans.features import MODEL_FEATURES
-from loanwise.sources.requests import decode_payload, typed_inputs
+from loanwise.sources.requests import decoded_requests, typed_inputs
 
 
 def score_requests(requests: DataFrame, artifacts: Artifacts = STAND_IN_ARTIFACTS,
                    model: TreeModel = STAND_IN_MODEL) -> DataFrame:
     """request_id, probabilities ([p0, p1] per record), scores (1000 * p0) and error."""
-    records, error = decode_payload("payload")
+    decoded = decoded_requests(requests)
 
-    def record_margin(r):
+    def record_p1(r):
         x = encoded(typed_inputs({c: r[c] for c in MODEL_FEATURES}), artifacts)
-        return margin_expression(model, {encoded_name(c): x[c] for c in MODEL_FEATURES})
-
-    margins = F.transform(records, record_margin)
-    def p1(m):
+        m = margin_expression(model, {encoded_name(c): x[c] for c in MODEL_FEATURES})
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
 
-    return requests.select(
+    p1 = decoded.select("request_id", F.transform("records", record_p1).alias("_p1"), "error")
+    return p1.select(
         "request_id",
-        F.transform(margins, lambda m: F.array(F.lit(1.0) - p1(m), p1(m))).alias("probabilities"),
-        F.transform(margins, lambda m: F.lit(1000.0) * (F.lit(1.0) - p1(m))).alias("scores"),
-        error.alias("error"),
+        F.transform("_p1", lambda p: F.array(F.lit(1.0) - p, p)).alias("probabilities"),
+        F.transform("_p1", lambda p: F.lit(1000.0) * (F.lit(1.0) - p)).alias("scores"),
+        "error",
     )
 
 
