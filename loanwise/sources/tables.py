@@ -40,18 +40,27 @@ def _problems(name: str, stored: T.StructType, declared: T.StructType) -> list[s
     return out
 
 
-def check_tables(spark: SparkSession, location: str, names: Iterable[str] = SOURCE_TABLES) -> None:
-    """Compare stored and declared schemas of ``names``; raise listing every problem.
+def _checked(spark: SparkSession, location: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read each table once, compare stored and declared schemas, raise listing every problem.
 
-    Only Parquet footers are read (schema inference on a Parquet source reads
-    metadata, not data), so this is cheap even for very large tables.
+    Only Parquet footers are read to learn the stored schema (schema
+    inference reads metadata, not data), so this is cheap even for very
+    large tables.  The returned frames hold the declared columns only.
     """
     problems: list[str] = []
+    frames: dict[str, DataFrame] = {}
     for name in names:
-        stored = spark.read.parquet(table_path(location, name)).schema
-        problems.extend(_problems(name, stored, SOURCE_SCHEMAS[name]))
+        stored = spark.read.parquet(table_path(location, name))
+        problems.extend(_problems(name, stored.schema, SOURCE_SCHEMAS[name]))
+        frames[name] = stored.select(*[F.col(f.name) for f in SOURCE_SCHEMAS[name].fields])
     if problems:
         raise SchemaMismatch("source tables do not match their declared schemas:\n  " + "\n  ".join(problems))
+    return frames
+
+
+def check_tables(spark: SparkSession, location: str, names: Iterable[str] = SOURCE_TABLES) -> None:
+    """Compare stored and declared schemas of ``names``; raise listing every problem."""
+    _checked(spark, location, names)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -65,7 +74,7 @@ def read_tables(
     """Check, then lazily read, the named source tables; returns ``{name: DataFrame}``."""
     names = list(names)
     if check:
-        check_tables(spark, location, names)
+        return _checked(spark, location, names)
     return {name: read_table(spark, location, name) for name in names}
 
 
