@@ -6,7 +6,9 @@ score order; an unpartitioned window would run in one task, so distinct
 scores are range-bucketed by approximate quantiles (one bucket per
 ``scores_per_bucket`` distinct scores, at most ``max_buckets``), each bucket
 runs its own window, and per-bucket offsets (a table of at most
-``max_buckets`` rows, so it is broadcast) are joined back.
+``max_buckets`` rows, so it is broadcast) are joined back.  The per-score
+counts are checkpointed to the shared folder, so the later passes read that
+reduced table instead of recomputing the scores.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanwise.session import shared_dir
+
 
 def _labelled(df: DataFrame, label: str, score: str) -> DataFrame:
     return df.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
@@ -38,9 +42,10 @@ def roc_auc(df: DataFrame, label: str = "is_fpd", score: str = "p1", max_buckets
             scores_per_bucket: int = 50_000) -> DataFrame:
     """Exact ROC AUC with ties counting half; NULL when a class is absent."""
     rows = _labelled(df, label, score)
+    shared_dir(df.sparkSession)
     per_score = rows.groupBy("_s").agg(
         F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg")
-    )
+    ).checkpoint()
     totals = per_score.agg(
         F.sum("_pos").alias("p"), F.sum("_neg").alias("n"), F.count(F.lit(1)).alias("distinct")
     ).first()

@@ -22,6 +22,7 @@ from loanwise.operators import preprocess as pp
 from loanwise.operators.gbt import export_nodes, fit_gbt
 from loanwise.operators.metrics import roc_auc
 from loanwise.operators.trees import TreeModel, score_tree_ensemble
+from loanwise.plans.features import MODEL_FEATURES
 from loanwise.sources.artifacts import load_artifacts, save_artifacts
 
 SPLIT_BUCKETS = 1024
@@ -39,16 +40,21 @@ class Fitted:
 
 
 def fit_artifacts(training_rows: DataFrame, label: str = "is_fpd") -> Fitted:
-    """Fill values, frequent levels and target encodings, each fitted on the previous step's output."""
-    cleaned = pp.clean_model_inputs(training_rows)
+    """Fill values, frequent levels and target encodings, each fitted on the previous step's output.
+
+    Each step is a projection of the training rows that keeps the label, so
+    fitting reads the rows once per statistic and never joins them back.
+    """
+    def step(df: DataFrame, cols: dict) -> DataFrame:
+        return df.select(label, *[cols[c].alias(c) for c in MODEL_FEATURES])
+
+    cleaned = step(training_rows, pp.clean(pp.input_columns()))
     fills = fi.local_copy(fi.fit_fill_values(cleaned), fi.FILL_SCHEMA)
     fill_values = fi.collect_fills(fills)
-    imputed = pp.impute_features(cleaned, pp.Artifacts(fills=fill_values))
+    imputed = step(cleaned, pp.impute(pp.input_columns(), fill_values))
     levels = fi.local_copy(fi.fit_frequent_levels(imputed), fi.LEVEL_SCHEMA)
     level_map, mode_map = fi.collect_levels(levels)
-    folded = pp.fold_rare_levels(imputed, pp.Artifacts(levels=level_map)).join(
-        training_rows.select("loan_id", label), "loan_id"
-    )
+    folded = step(imputed, pp.fold_rare(pp.input_columns(), level_map))
     encodings = fi.local_copy(fi.fit_target_encodings(folded, label), fi.ENCODING_SCHEMA)
     artifacts = pp.Artifacts(fill_values, level_map, mode_map, fi.collect_encodings(encodings))
     return Fitted(artifacts, fills, levels, encodings)
