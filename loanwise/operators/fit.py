@@ -4,8 +4,9 @@ All statistics are distributed aggregates; only artifact-sized results (at
 most a few hundred rows) reach the driver.
 
 * Exact medians: a global ``median`` would merge every distinct value in one
-  task.  Instead an approximate quantile brackets the two middle ranks, and
-  exact counts are taken only inside that narrow bracket.
+  task.  Instead an approximate quantile brackets the two middle ranks,
+  exact counts are taken only inside that narrow bracket, and a running sum
+  over the bracket finds the two middle values on the executors.
 * Modes: value counts per (feature, value) are grouped across the cluster;
   a hot value is combined map-side like any other.
 * Frequent levels keep levels whose share of rows is at least ``min_share``,
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanwise.functions.numbers import nan_to_null
@@ -43,6 +44,11 @@ def _long_form(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame
     return stacked.where(F.col("value").isNotNull())
 
 
+def _holds(rank) -> F.Column:
+    """The distinct value's rank range [_start, _end) holds ``rank``."""
+    return (F.col("_start") <= rank) & (rank < F.col("_end"))
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> dict[str, float | None]:
     """Exact median of each column over non-NULL, non-NaN values (mean of the two middle ones)."""
     values = _valid(df, cols)
@@ -68,31 +74,33 @@ def exact_medians(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> dict
     lo_of = F.coalesce(*[F.when(F.col("feature") == c, F.lit(b[1])) for c, b in bounds.items()])
     hi_of = F.coalesce(*[F.when(F.col("feature") == c, F.lit(b[2])) for c, b in bounds.items()])
     # One grouped pass: values below the bracket share a NULL key (their count),
-    # values inside it keep their own key, values above it are dropped.
+    # values inside it keep their own key, values above it are dropped.  A
+    # running sum per feature, NULL key first, gives each distinct value its
+    # rank range; only the rows holding the two middle ranks are collected.
     kept = long.where(F.col("value") <= hi_of).select(
         "feature", F.when(F.col("value") >= lo_of, F.col("value")).alias("value")
     )
-    below: dict[str, int] = {}
-    inside: dict[str, list[tuple[float, int]]] = {}
-    for r in kept.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).collect():
-        if r["value"] is None:
-            below[r["feature"]] = r["n"]
-        else:
-            inside.setdefault(r["feature"], []).append((r["value"], r["n"]))
+    counted = kept.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranks = {c: ((b[0] - 1) // 2, b[0] // 2) for c, b in bounds.items()}
+    low_rank = F.coalesce(*[F.when(F.col("feature") == c, F.lit(r[0])) for c, r in ranks.items()])
+    high_rank = F.coalesce(*[F.when(F.col("feature") == c, F.lit(r[1])) for c, r in ranks.items()])
+    ranged = counted.withColumn("_end", F.sum("n").over(upto)).withColumn("_start", F.col("_end") - F.col("n"))
+    picked = ranged.where(F.col("value").isNotNull() & (_holds(low_rank) | _holds(high_rank)))
+    picks: dict[str, dict[int, float]] = {}
+    for r in picked.select("feature", "value", "_start", "_end").collect():
+        for k in ranks[r["feature"]]:
+            if r["_start"] <= k < r["_end"]:
+                picks.setdefault(r["feature"], {})[k] = r["value"]
     retry = []
-    for c, (n, lo, hi) in bounds.items():
-        ranks = ((n - 1) // 2, n // 2)
-        seen = below.get(c, 0)
-        picks = {}
-        for value, count in sorted(inside.get(c, [])):
-            for k in ranks:
-                if k not in picks and seen <= k < seen + count:
-                    picks[k] = value
-            seen += count
-        if len(picks) < len(set(ranks)):
-            retry.append(c)
+    for c, (k_low, k_high) in ranks.items():
+        got = picks.get(c, {})
+        if k_low in got and k_high in got:
+            out[c] = (got[k_low] + got[k_high]) / 2.0
         else:
-            out[c] = (picks[ranks[0]] + picks[ranks[1]]) / 2.0
+            retry.append(c)
     if retry:
         out.update({r["feature"]: r["m"] for r in _long_form(values, retry, "double")
                     .groupBy("feature").agg(F.median("value").alias("m")).collect()})
