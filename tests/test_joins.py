@@ -132,3 +132,26 @@ def test_feature_rows_are_the_product_of_fan_outs(spark):
     inputs = fe.loan_model_inputs(t).first()
     brute = fe.model_inputs_from_features(features).first()
     assert inputs == brute and inputs["email_domain"] == "x.com" and abs(inputs["pti"] - 0.1) < 1e-12
+
+
+def test_hot_key_left_join_equals_a_plain_left_join(spark):
+    from collections import Counter
+
+    from loanwise.operators.joins import left_join_hot_keys
+
+    # Left: a hot key on both sides, NULL keys, a key only on the left, repeated rows.
+    left_rows = [(i, "hot") for i in range(40)] + [(100, None), (101, None), (102, "solo"), (103, "b"), (103, "b")]
+    right_rows = [("hot", j) for j in range(25)] + [("b", 1), ("b", 2), ("only_right", 3), (None, 4)]
+    left = spark.createDataFrame(left_rows, "id int, k string")
+    right = spark.createDataFrame(right_rows, "k string, v int")
+    got = Counter(tuple(r) for r in left_join_hot_keys(left, right, "k").collect())
+    want = Counter()
+    for i, k in left_rows:
+        hits = [v for rk, v in right_rows if k is not None and rk == k]
+        for v in hits or [None]:
+            want[(i, k, v)] += 1
+    assert got == want
+    assert left_join_hot_keys(left, right, "k").columns == ["id", "k", "v"]
+    # A caller-supplied superset of the left keys gives the same rows.
+    keys = spark.createDataFrame([("hot",), ("solo",), ("b",), ("never",), (None,)], "k string")
+    assert Counter(tuple(r) for r in left_join_hot_keys(left, right, "k", keys).collect()) == want

@@ -146,3 +146,14 @@ def test_score_batch_keeps_inputs(spark, sf001):
         assert abs(r["probability"][1] - golden[r["loan_id"]]) < 1e-12
         assert abs(sum(r["probability"]) - 1) < 1e-9 and r["score"] == pytest.approx(1000 * r["probability"][0])
     assert out.columns[: len(rows.columns)] == rows.columns
+
+
+def test_exact_median_with_a_hot_value(spark):
+    rng = np.random.default_rng(11)
+    # A third of all rows share one value; the rest spread on both sides of it.
+    values = [5.0] * 700 + [float(v) for v in rng.normal(5.0, 3.0, size=1400)]
+    df = spark.createDataFrame([(v,) for v in values], "pti double")
+    assert fi.exact_medians(df, ["pti"])["pti"] == float(np.median(values))
+    shifted = values + [100.0]
+    df = spark.createDataFrame([(v,) for v in shifted], "pti double")
+    assert fi.exact_medians(df, ["pti"])["pti"] == float(np.median(shifted))

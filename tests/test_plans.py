@@ -35,3 +35,9 @@ def test_preprocessing_is_one_narrow_native_projection(spark, sf001):
 def test_request_scoring_does_not_shuffle(spark, sf001):
     text = plan(jobs.score_requests_job(spark, sf001))
     assert "Exchange" not in text and "Generate" not in text
+
+
+def test_feature_table_reads_each_fan_out_source_once(spark, sf001):
+    text = jobs.loan_features_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for name in ("loans", "payments", "snapshots", "leads", "customers"):
+        assert text.count(f"{name}.parquet") == 1, name
