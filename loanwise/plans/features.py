@@ -78,11 +78,15 @@ def _customer_stage(df: DataFrame, custs: DataFrame, t: dict[str, DataFrame]) ->
     customers row is missing.
     """
     picks = (
-        employment_picks(t["employments"]).drop("employer_id")
-        .join(address_picks(t["addresses"]).drop("address_id"), "customer_id", "full")
-        .join(bank_picks(t["bank_accounts"]).drop("bank_account_id"), "customer_id", "full")
+        employment_picks(t["employments"]).drop("employer_id"),
+        address_picks(t["addresses"]).drop("address_id"),
+        bank_picks(t["bank_accounts"]).drop("bank_account_id"),
     )
-    joined = df.join(custs, "customer_id", "left").join(picks, "customer_id", "left")
+    # Separate left joins on the same key share one partitioning of ``df``;
+    # combining the picks first would reshuffle them on a coalesced key.
+    joined = df.join(custs, "customer_id", "left")
+    for pick in picks:
+        joined = joined.join(pick, "customer_id", "left")
     has = F.col("_has_customer").isNotNull()
     guarded = {c: F.when(has, F.col(c)) for c in _PICK_COLUMNS}
     guarded["employment_class"] = F.coalesce(F.when(has, F.col("employment_class")), F.lit(4))

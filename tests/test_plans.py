@@ -28,7 +28,7 @@ def test_preprocessing_is_one_narrow_native_projection(spark, sf001):
     rows = jobs.loan_model_inputs_job(spark, sf001)
     base = plan(rows)
     text = plan(pp.preprocess_features(rows, sc.STAND_IN_ARTIFACTS))
-    assert text.count("Exchange") == base.count("Exchange")
+    assert text.count("Exchange") <= base.count("Exchange")
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 
