@@ -163,9 +163,9 @@ def _checkpointed_training_rows(spark: SparkSession, location: str) -> tuple[Dat
     return rows, train.checkpoint()
 
 
-def _fitted(spark: SparkSession, location: str) -> tuple[DataFrame, tn.Fitted]:
+def _fitted(spark: SparkSession, location: str, through: str = "encodings") -> tuple[DataFrame, tn.Fitted]:
     rows, train = _checkpointed_training_rows(spark, location)
-    return rows, tn.fit_artifacts(train)
+    return rows, tn.fit_artifacts(train, through=through)
 
 
 def clean_model_inputs_job(spark: SparkSession, location: str) -> DataFrame:
@@ -181,21 +181,21 @@ def fit_fill_values_approx_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def impute_features_job(spark: SparkSession, location: str) -> DataFrame:
-    rows, fitted = _fitted(spark, location)
+    rows, fitted = _fitted(spark, location, "fills")
     return pp.impute_features(pp.clean_model_inputs(rows), fitted.artifacts)
 
 
 def fit_frequent_levels_job(spark: SparkSession, location: str) -> DataFrame:
-    return _fitted(spark, location)[1].levels
+    return _fitted(spark, location, "levels")[1].levels
 
 
 def fold_rare_levels_job(spark: SparkSession, location: str) -> DataFrame:
-    rows, fitted = _fitted(spark, location)
+    rows, fitted = _fitted(spark, location, "levels")
     return pp.fold_rare_levels(pp.impute_features(pp.clean_model_inputs(rows), fitted.artifacts), fitted.artifacts)
 
 
 def fold_to_mode_job(spark: SparkSession, location: str) -> DataFrame:
-    rows, fitted = _fitted(spark, location)
+    rows, fitted = _fitted(spark, location, "levels")
     return pp.fold_levels_to_mode(pp.impute_features(pp.clean_model_inputs(rows), fitted.artifacts), fitted.artifacts)
 
 

@@ -35,25 +35,35 @@ TEST_SHARE_MAX = 0.35
 class Fitted:
     artifacts: pp.Artifacts
     fills: DataFrame
-    levels: DataFrame
-    encodings: DataFrame
+    levels: DataFrame | None
+    encodings: DataFrame | None
 
 
-def fit_artifacts(training_rows: DataFrame, label: str = "is_fpd") -> Fitted:
+FIT_STEPS = ("fills", "levels", "encodings")
+
+
+def fit_artifacts(training_rows: DataFrame, label: str = "is_fpd", through: str = "encodings") -> Fitted:
     """Fill values, frequent levels and target encodings, each fitted on the previous step's output.
 
     Each step is a projection of the training rows that keeps the label, so
     fitting reads the rows once per statistic and never joins them back.
+    ``through`` names the last step to fit; later artifacts are left empty.
     """
+    last = FIT_STEPS.index(through)
+
     def step(df: DataFrame, cols: dict) -> DataFrame:
         return df.select(label, *[cols[c].alias(c) for c in MODEL_FEATURES])
 
     cleaned = step(training_rows, pp.clean(pp.input_columns()))
     fills = fi.local_copy(fi.fit_fill_values(cleaned), fi.FILL_SCHEMA)
     fill_values = fi.collect_fills(fills)
+    if last == 0:
+        return Fitted(pp.Artifacts(fills=fill_values), fills, None, None)
     imputed = step(cleaned, pp.impute(pp.input_columns(), fill_values))
     levels = fi.local_copy(fi.fit_frequent_levels(imputed), fi.LEVEL_SCHEMA)
     level_map, mode_map = fi.collect_levels(levels)
+    if last == 1:
+        return Fitted(pp.Artifacts(fill_values, level_map, mode_map), fills, levels, None)
     folded = step(imputed, pp.fold_rare(pp.input_columns(), level_map))
     encodings = fi.local_copy(fi.fit_target_encodings(folded, label), fi.ENCODING_SCHEMA)
     artifacts = pp.Artifacts(fill_values, level_map, mode_map, fi.collect_encodings(encodings))
