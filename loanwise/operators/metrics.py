@@ -118,3 +118,31 @@ def classification_rates(df: DataFrame, label: str = "is_fpd", predicted: str =
         F.try_divide(tp, F.nullif(tp + fn, F.lit(0.0))).alias("recall"),
         F.try_divide(tp + tn, F.nullif(tp + fp + fn + tn, F.lit(0.0))).alias("accuracy"),
     )
+
+
+def score_bands(df: DataFrame, label: str = "is_fpd", score: str = "score", p1: str = "p1",
+                width: int = 100, top: int = 1000) -> DataFrame:
+    """Per score band [low, low + width): loans, labelled loans, defaults, default rate, mean p1.
+
+    The last band also holds ``top``.  Every band is listed, empty ones with
+    zero counts; the band table has ``top / width`` rows, so the aggregated
+    side (one row per band) is broadcast.
+    """
+    count = top // width
+    band = F.least(F.greatest(F.floor(F.col(score) / width), F.lit(0)), F.lit(count - 1)).cast("int")
+    per_band = df.where(F.col(score).isNotNull()).groupBy(band.alias("_band")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count(label).alias("labelled"),
+        F.count_if(F.col(label) == 1).alias("defaults"),
+        F.avg(p1).alias("mean_p1"),
+    )
+    bands = df.sparkSession.range(count).select(F.col("id").cast("int").alias("_band"))
+    joined = bands.join(F.broadcast(per_band), "_band", "left")
+    loans, labelled, defaults = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("loans", "labelled", "defaults"))
+    return joined.select(
+        (F.col("_band") * width).cast("int").alias("band_low"),
+        (F.col("_band") * width + width).cast("int").alias("band_high"),
+        loans.alias("loans"), labelled.alias("labelled"), defaults.alias("defaults"),
+        F.try_divide(defaults.cast("double"), F.nullif(labelled, F.lit(0)).cast("double")).alias("fpd_rate"),
+        F.col("mean_p1").cast("double").alias("mean_p1"),
+    )

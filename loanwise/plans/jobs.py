@@ -259,6 +259,10 @@ def classification_rates_job(spark: SparkSession, location: str) -> DataFrame:
     return me.classification_rates(_golden_scores(spark, location))
 
 
+def score_band_summary_job(spark: SparkSession, location: str) -> DataFrame:
+    return me.score_bands(_golden_scores(spark, location))
+
+
 def _requests(spark: SparkSession, location: str) -> DataFrame:
     return _tables(spark, location, "score_requests")["score_requests"]
 

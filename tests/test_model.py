@@ -157,3 +157,19 @@ def test_exact_median_with_a_hot_value(spark):
     shifted = values + [100.0]
     df = spark.createDataFrame([(v,) for v in shifted], "pti double")
     assert fi.exact_medians(df, ["pti"])["pti"] == float(np.median(shifted))
+
+
+def test_score_bands_match_a_brute_force_count(spark):
+    rows = [(1, 1000.0, 0.0), (0, 999.9, 0.0001), (None, 950.0, 0.05), (1, 0.0, 1.0), (0, 100.0, 0.9),
+            (1, 99.99, 0.9001), (None, None, None), (0, 450.0, 0.55)]
+    df = spark.createDataFrame(rows, "is_fpd int, score double, p1 double")
+    got = {r["band_low"]: r for r in me.score_bands(df).collect()}
+    assert sorted(got) == list(range(0, 1000, 100))
+    for low, r in got.items():
+        inside = [(y, p) for y, s, p in rows if s is not None and (low <= s < low + 100 or (low == 900 and s == 1000.0))]
+        labelled = [y for y, _ in inside if y is not None]
+        assert r["band_high"] == low + 100
+        assert (r["loans"], r["labelled"], r["defaults"]) == (len(inside), len(labelled), sum(labelled))
+        assert r["fpd_rate"] == (sum(labelled) / len(labelled) if labelled else None)
+        want_p1 = sum(p for _, p in inside) / len(inside) if inside else None
+        assert r["mean_p1"] == pytest.approx(want_p1) if inside else r["mean_p1"] is None
