@@ -51,11 +51,6 @@ MODEL_FEATURES = (
 NUMERIC_FEATURES = ("customer_age", "salary", "job_tenure_months", "funded_amount", "account_age_months", "pti")
 TEXT_FEATURES = ("bank_name", "email_domain", "pay_frequency", "state", "affiliate")
 
-_PICK_COLUMNS = (
-    "salary", "employer_name", "work_department", "job_years", "job_months", "employment_class",
-    "job_tenure_months", "residence_type", "state", "account_years", "account_months", "bank_name",
-)
-
 
 def _applicant_stage(t: dict[str, DataFrame]) -> DataFrame:
     apps = t["applicants"].select(
@@ -71,27 +66,34 @@ def _applicant_stage(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _customer_stage(df: DataFrame, custs: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-    """Join customer columns (``custs``, flagged by ``_has_customer``) and the three picks.
+def customer_lookup(custs: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    """One row per customers row: ``custs`` columns and the three picks, all keyed by customer_id.
 
-    The picks are keyed by the links' customer_id, so they are blanked when the
-    customers row is missing.
+    The picks hang off the customers row, so a loan whose customers row is
+    missing gets no pick either.
     """
     picks = (
         employment_picks(t["employments"]).drop("employer_id"),
         address_picks(t["addresses"]).drop("address_id"),
         bank_picks(t["bank_accounts"]).drop("bank_account_id"),
     )
-    # Separate left joins on the same key share one partitioning of ``df``;
-    # combining the picks first would reshuffle them on a coalesced key.
-    joined = df.join(custs, "customer_id", "left")
+    joined = custs
     for pick in picks:
         joined = joined.join(pick, "customer_id", "left")
-    has = F.col("_has_customer").isNotNull()
-    guarded = {c: F.when(has, F.col(c)) for c in _PICK_COLUMNS}
-    guarded["employment_class"] = F.coalesce(F.when(has, F.col("employment_class")), F.lit(4))
-    guarded["account_age_months"] = months_or_zero(guarded["account_years"], guarded["account_months"])
-    return joined.withColumns(guarded).drop("_has_customer")
+    return joined
+
+
+def _with_customer(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Join a customer lookup and derive the columns that have a value even without a pick."""
+    joined = df.join(lookup, "customer_id", "left")
+    return joined.withColumns({
+        "employment_class": F.coalesce(F.col("employment_class"), F.lit(4)),
+        "account_age_months": months_or_zero(F.col("account_years"), F.col("account_months")),
+    }).drop("_has_customer")
+
+
+def _customer_stage(df: DataFrame, custs: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    return _with_customer(df, customer_lookup(custs, t))
 
 
 def loan_features(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataFrame:
@@ -168,14 +170,9 @@ def loan_row_multiplicity(tables: dict[str, DataFrame], as_of: str | dt.date) ->
 MODEL_INPUT_COLUMNS = ("loan_id", "customer_id", "is_fpd", *MODEL_FEATURES)
 
 
-def loan_model_inputs(tables: dict[str, DataFrame]) -> DataFrame:
-    """One repeatable row per base loan with the eleven raw model inputs and the label.
-
-    Equals reducing ``loan_features`` to the row with the smallest e-mail
-    domain, then the smallest pti (NULLs last), without building that table.
-    """
+def model_input_lookups(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The lookup side of the model inputs: applicant ids, a per-customer lookup, per-loan payment bounds."""
     t = tables
-    apps = t["applicants"].select("applicant_id")
     custs = t["customers"].select(
         "customer_id", "pay_frequency", "dob",
         F.array_min(F.transform(F.coalesce("emails", F.array()), email_domain)).alias("email_domain"),
@@ -184,11 +181,20 @@ def loan_model_inputs(tables: dict[str, DataFrame]) -> DataFrame:
     pays = first_payment_rows(t["payments"]).groupBy("loan_id").agg(
         F.min("scheduled_payment").alias("_min_payment"), F.max("scheduled_payment").alias("_max_payment")
     )
-    df = eligible_loans(t["loans"]).select(
+    return {
+        "applicants": t["applicants"].select("applicant_id"),
+        "customers": customer_lookup(custs, t),
+        "payments": pays,
+    }
+
+
+def model_inputs_for(loans: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Model rows of the base loans among ``loans``, given ``model_input_lookups``."""
+    df = eligible_loans(loans).select(
         "loan_id", "customer_id", "applicant_id", "is_fpd", "funded_amount", "funding_date", "affiliate"
-    ).join(apps, "applicant_id", "inner")
-    df = _customer_stage(df, custs, t)
-    df = df.join(pays, "loan_id", "left")
+    ).join(lookups["applicants"], "applicant_id", "inner")
+    df = _with_customer(df, lookups["customers"])
+    df = df.join(lookups["payments"], "loan_id", "left")
     pti = F.least(
         payment_to_income("_min_payment", "salary", "pay_frequency"),
         payment_to_income("_max_payment", "salary", "pay_frequency"),
@@ -207,6 +213,15 @@ def loan_model_inputs(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def loan_model_inputs(tables: dict[str, DataFrame]) -> DataFrame:
+    """One repeatable row per base loan with the eleven raw model inputs and the label.
+
+    Equals reducing ``loan_features`` to the row with the smallest e-mail
+    domain, then the smallest pti (NULLs last), without building that table.
+    """
+    return model_inputs_for(tables["loans"], model_input_lookups(tables))
+
+
 def model_inputs_from_features(features: DataFrame) -> DataFrame:
     """The literal reduction of the feature table to one row per loan (for checking)."""
     w = Window.partitionBy("loan_id").orderBy(F.col("email_domain").asc_nulls_last(), F.col("pti").asc_nulls_last())

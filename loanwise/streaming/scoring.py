@@ -8,9 +8,12 @@ checkpoint: the sink's commit log makes each micro-batch land exactly once,
 so a stopped and restarted query neither loses nor repeats rows.
 
 The loan scorer is a stream-static plan: the streaming loans are joined to
-the other tables read whole (the lookups and per-loan payment aggregates are
-computed on the static side), which Structured Streaming supports for inner
-and left outer joins with the stream on the left.
+lookups built from the other tables (applicant ids, one row per customer with
+its picks, per-loan payment bounds), which Structured Streaming supports for
+inner and left outer joins with the stream on the left.  A static side is
+re-evaluated in every micro-batch, so the lookups are checkpointed to the
+shared folder once when the query is defined; each batch then reads the
+written lookups instead of re-aggregating payments and picks.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loanwise.operators.preprocess import Artifacts
 from loanwise.operators.scoring import STAND_IN_ARTIFACTS, STAND_IN_MODEL, score_golden_model
 from loanwise.operators.trees import TreeModel
-from loanwise.plans.features import loan_model_inputs
+from loanwise.plans.features import model_input_lookups, model_inputs_for
 from loanwise.plans.requests import score_requests
+from loanwise.session import shared_dir
 from loanwise.sources.tables import read_tables, stream_table
 
 LOAN_LOOKUPS = ("applicants", "customers", "employments", "addresses", "bank_accounts", "payments")
@@ -37,9 +41,10 @@ def request_stream(spark: SparkSession, location: str, artifacts: Artifacts = ST
 def loan_stream(spark: SparkSession, location: str, artifacts: Artifacts = STAND_IN_ARTIFACTS,
                 model: TreeModel = STAND_IN_MODEL, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming DataFrame of scored base loans."""
-    tables = read_tables(spark, location, LOAN_LOOKUPS)
-    tables["loans"] = stream_table(spark, location, "loans", max_files_per_trigger)
-    return score_golden_model(loan_model_inputs(tables), artifacts, model)
+    shared_dir(spark)
+    lookups = {name: df.checkpoint() for name, df in model_input_lookups(read_tables(spark, location, LOAN_LOOKUPS)).items()}
+    loans = stream_table(spark, location, "loans", max_files_per_trigger)
+    return score_golden_model(model_inputs_for(loans, lookups), artifacts, model)
 
 
 def start(scored: DataFrame, output: str, checkpoint: str, available_now: bool = True,
