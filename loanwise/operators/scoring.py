@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanwise.operators.preprocess import Artifacts, encoded, encoded_name, input_columns
 from loanwise.operators.trees import EXPRESSION_NODE_LIMIT, TreeModel, margin, probability_columns
 from loanwise.plans.features import MODEL_FEATURES
+from loanwise.sources.applications import application_inputs
 
 # A small fixed stand-in model whose outputs can be checked by hand: bank name
 # and payment-to-income ratio are the only inputs that matter.
@@ -73,8 +74,12 @@ def score_golden_model(model_inputs: DataFrame, artifacts: Artifacts = STAND_IN_
 
 
 def score_batch(df: DataFrame, artifacts: Artifacts, model: TreeModel, node_limit: int = EXPRESSION_NODE_LIMIT) -> DataFrame:
-    """Input rows unchanged plus ``<feature>_x``, ``probability`` [p0, p1], ``score`` and ``predicted``."""
-    x = encoded_inputs(input_columns(), artifacts)
+    """Input rows unchanged plus ``<feature>_x``, ``probability`` [p0, p1], ``score`` and ``predicted``.
+
+    ``df`` is any table of caller records holding the eleven model inputs;
+    extra columns pass through.
+    """
+    x = encoded_inputs(application_inputs(df), artifacts)
     with_x = df.withColumns(x)
     scored = with_x.withColumn("_margin", margin(model, {c: F.col(c) for c in x}, node_limit))
     probs = probability_columns(F.col("_margin"))
