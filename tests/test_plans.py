@@ -41,3 +41,42 @@ def test_feature_table_reads_each_fan_out_source_once(spark, sf001):
     text = jobs.loan_features_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for name in ("loans", "payments", "snapshots", "leads", "customers"):
         assert text.count(f"{name}.parquet") == 1, name
+
+
+def test_hot_key_left_join_lets_adaptive_execution_split_the_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from loanwise.operators.joins import left_join_hot_keys
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up rows: one key holds a third of the right side, with payloads that do not compress.
+        def key(c):
+            return F.when(c % 3 == 0, F.lit("hot")).otherwise(c.cast("string"))
+        left = spark.range(3000).select(key(F.col("id")).alias("k"), F.col("id").alias("a"))
+        right = spark.range(60000).select(key(F.col("id")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("b"))
+        joined = left_join_hot_keys(left, right, "k").groupBy().agg(
+            F.count(F.lit(1)).alias("n"), F.count("b").alias("matched")
+        )
+        row = joined.collect()[0]
+        hot_left, hot_right = len(range(0, 3000, 3)), len(range(0, 60000, 3))
+        cold_matches = sum(1 for i in range(3000) if i % 3)
+        assert row["matched"] == hot_left * hot_right + cold_matches
+        assert row["n"] == row["matched"] + (3000 - hot_left - cold_matches)
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
