@@ -6,6 +6,10 @@
   being sorted in one task.
 * ``band_join`` keeps the day band inside the join condition, so Spark plans a
   hash or sort-merge equi-join with a residual predicate, never a nested loop.
+  Like ``left_join_hot_keys`` it is one inner join: whether a left row has a
+  match depends only on its key and calendar day, so the (key, day) pairs
+  without one are found from distinct day sets (at most one row per key and
+  day, however hot the key) and get an all-NULL marker row each.
 * ``left_join_hot_keys`` is a left outer join written as one inner join.
   Adaptive execution can split a skewed partition on either side of an inner
   join, but not on the right side of a left outer join.  The right side gets
@@ -38,15 +42,39 @@ def day_band(later: Column, earlier: Column, lo: int, hi: int) -> Column:
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, on: str, left_time: str, right_time: str, lo: int, hi: int
+    left: DataFrame, right: DataFrame, on: str, left_time: str, right_time: str, lo: int, hi: int,
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Left join on ``on`` equality where the day difference left minus right is in ``[lo, hi]``.
 
     ``right`` must not carry ``left_time``; the join key is kept once.
+    ``left_keys`` may name a cheaper source of the left (``on``,
+    ``left_time``) pairs (any table holding at least every left pair); by
+    default they are read from ``left`` itself.
     """
-    r = right.where(F.col(on).isNotNull()).withColumnRenamed(on, "_band_key")
-    cond = (left[on] == r["_band_key"]) & day_band(left[left_time], r[right_time], lo, hi)
-    return left.join(r, cond, "left").drop("_band_key")
+    r = right.where(F.col(on).isNotNull())
+    right_cols = [c for c in r.columns if c != on]
+    fields = {f.name: f.dataType for f in r.schema.fields}
+    right_days = r.select(F.col(on).alias("_k"), F.col(right_time).cast("date").alias("_rday")).distinct()
+    pairs = (left if left_keys is None else left_keys).select(
+        F.col(on).alias("_k"), F.col(left_time).cast("date").alias("_mday")
+    ).where(F.col("_k").isNotNull()).distinct()
+    missing = pairs.join(right_days, (pairs["_k"] == right_days["_k"])
+                         & F.datediff(pairs["_mday"], right_days["_rday"]).between(lo, hi), "left_anti")
+    null_key = left.sparkSession.range(1).select(
+        F.lit(None).cast(fields[on]).alias("_k"), F.lit(None).cast("date").alias("_mday")
+    )
+    nulls = [F.lit(None).cast(fields[c]).alias(c) for c in right_cols]
+    markers = missing.unionByName(null_key).select("_k", *nulls, F.lit(True).alias("_marker"), "_mday")
+    rows = r.select(F.col(on).alias("_k"), *right_cols, F.lit(False).alias("_marker"),
+                    F.lit(None).cast("date").alias("_mday"))
+    padded = rows.unionByName(markers)
+    in_band = ~padded["_marker"] & day_band(left[left_time], padded[right_time], lo, hi)
+    marked = padded["_marker"] & (
+        padded["_k"].isNull() | padded["_mday"].eqNullSafe(left[left_time].cast("date"))
+    )
+    joined = left.join(padded, left[on].eqNullSafe(padded["_k"]) & (in_band | marked), "inner")
+    return joined.select(*left.columns, *right_cols)
 
 
 def left_join_hot_keys(left: DataFrame, right: DataFrame, on: str, left_keys: DataFrame | None = None) -> DataFrame:

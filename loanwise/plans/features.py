@@ -104,7 +104,8 @@ def loan_features(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataFra
     """
     t = tables
     df = _applicant_stage(t)
-    df = band_join(df, lead_rows(t["leads"]), "applicant_id", "funding_date", "lead_date", *LEAD_BAND)
+    df = band_join(df, lead_rows(t["leads"]), "applicant_id", "funding_date", "lead_date", *LEAD_BAND,
+                   left_keys=t["loans"])
     custs = t["customers"].select("customer_id", "pay_frequency", "dob", "emails", F.lit(True).alias("_has_customer"))
     df = _customer_stage(df, custs, t)
     df = df.join(snapshot_rows(t["snapshots"], as_of), "customer_id", "left")

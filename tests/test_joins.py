@@ -155,3 +155,30 @@ def test_hot_key_left_join_equals_a_plain_left_join(spark):
     # A caller-supplied superset of the left keys gives the same rows.
     keys = spark.createDataFrame([("hot",), ("solo",), ("b",), ("never",), (None,)], "k string")
     assert Counter(tuple(r) for r in left_join_hot_keys(left, right, "k", keys).collect()) == want
+
+
+def test_band_join_equals_a_brute_force_left_join(spark):
+    from collections import Counter
+
+    from loanwise.operators.joins import band_join
+
+    day = dt.date.fromisoformat
+    # Made-up rows: a hot key, a key with leads only outside the band, NULL time, NULL key, repeats.
+    left_rows = [(i, "hot", day("2021-06-10")) for i in range(30)] + [
+        (100, "far", day("2021-06-10")), (101, "none", day("2021-06-10")), (102, "hot", None),
+        (103, None, day("2021-06-10")), (104, "edge", day("2021-06-10")), (104, "edge", day("2021-06-10")),
+    ]
+    right_rows = [("hot", 1000 + j, day("2021-06-01") + dt.timedelta(days=j)) for j in range(20)] + [
+        ("far", 1, day("2021-05-01")), ("edge", 2, day("2021-06-15")), ("edge", 3, day("2021-05-26")),
+        ("edge", 4, day("2021-05-25")), ("only_right", 5, day("2021-06-10")), (None, 6, day("2021-06-10")),
+    ]
+    left = spark.createDataFrame(left_rows, "id int, k string, funded date")
+    right = spark.createDataFrame(right_rows, "k string, lead_id int, lead_day date")
+    got = Counter(tuple(r) for r in band_join(left, right, "k", "funded", "lead_day", -5, 15).collect())
+    want = Counter()
+    for i, k, f in left_rows:
+        hits = [(lid, d) for rk, lid, d in right_rows
+                if k is not None and rk == k and f is not None and -5 <= (f - d).days <= 15]
+        for lid, d in hits or [(None, None)]:
+            want[(i, k, f, lid, d)] += 1
+    assert got == want
