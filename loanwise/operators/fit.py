@@ -157,19 +157,28 @@ def fit_frequent_levels(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
+# Group key of the extra (feature, level) pair that carries the overall mean label.
+_ALL = "_all"
+
+
 def fit_target_encodings(folded: DataFrame, label: str = "is_fpd") -> DataFrame:
-    """(feature, level, value): mean label per folded level, with a 'rare' row for every feature."""
-    pairs = folded.select(label, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in TEXT_FEATURES
-    ])).alias("kv")).select("kv.feature", "kv.level", label)
-    means = pairs.where(F.col("level").isNotNull()).groupBy("feature", "level").agg(F.avg(label).alias("value"))
-    overall = folded.agg(F.avg(label).alias("value")).first()["value"]
-    spark = folded.sparkSession
-    present = {r["feature"] for r in means.where(F.col("level") == RARE).select("feature").distinct().collect()}
-    extra = [(c, RARE, overall) for c in TEXT_FEATURES if c not in present]
-    if extra:
-        means = means.unionByName(spark.createDataFrame(extra, ENCODING_SCHEMA))
-    return means.select("feature", "level", F.col("value").cast("double").alias("value"))
+    """(feature, level, value): mean label per folded level, with a 'rare' row for every feature.
+
+    One grouped pass gives every level's mean and, under an extra group
+    holding every row, the overall mean label (the value of 'rare' for a
+    feature without that level).  The result has at most
+    ``1 / min_share + 2`` levels per feature, so it is collected once.
+    """
+    keys = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in TEXT_FEATURES]
+    keys.append(F.struct(F.lit(_ALL).alias("feature"), F.lit(_ALL).alias("level")))
+    pairs = folded.select(label, F.explode(F.array(*keys)).alias("kv")).select("kv.feature", "kv.level", label)
+    stats = pairs.where(F.col("level").isNotNull()).groupBy("feature", "level").agg(F.avg(label).alias("value")).collect()
+    overall = next((r["value"] for r in stats if r["feature"] == _ALL), None)
+    rows = [(r["feature"], r["level"], None if r["value"] is None else float(r["value"]))
+            for r in stats if r["feature"] != _ALL]
+    present = {f for f, level, _ in rows if level == RARE}
+    rows += [(c, RARE, None if overall is None else float(overall)) for c in TEXT_FEATURES if c not in present]
+    return folded.sparkSession.createDataFrame(rows, ENCODING_SCHEMA)
 
 
 def collect_fills(fills: DataFrame) -> dict[str, float | str | None]:
