@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanwise.llm.storage import stored
 from loanwise.llm.vectors import (
-    PART_ROWS, each_batch, matrix, search_cells, top_ranked, usable_vectors,
+    Cells, each_batch, matrix, search_cells, top_ranked, usable_vectors,
 )
 
 PIVOTS = 64
@@ -61,36 +61,31 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PI
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         away = _distances(_lifted(matrix(rows["vector"]), longest), centres)
         pivot = away.argmin(axis=1)
-        return rows.assign(pivot=pivot, distance=away[np.arange(len(rows)), pivot])
+        return rows.assign(cell=pivot, distance=away[np.arange(len(rows)), pivot])
 
     kind = vectors.schema["vector"].dataType.simpleString()
     placed = stored(
         vectors.select("vec_id", "vector").mapInPandas(
-            each_batch(place), f"vec_id long, vector {kind}, pivot int, distance double"),
+            each_batch(place), f"vec_id long, vector {kind}, cell int, distance double"),
         "pivot-index",
     )
     near, far = placed.agg(F.min("distance"), F.max("distance")).first()
     width = max(far - near, 1e-9) / RINGS
     ring = F.floor((F.col("distance") - F.lit(near)) / F.lit(width)).cast("int")
-    ringed = placed.withColumn("cell", F.col("pivot") * F.lit(RINGS + 1) + ring)
-    annuli = (
-        ringed.groupBy("cell")
-        .agg(F.first("pivot").alias("pivot"), F.min("distance").alias("low"),
-             F.max("distance").alias("high"), F.count("*").alias("rows"))
-        .orderBy("cell").toPandas()
-    )
-    annuli["parts"] = -(-annuli["rows"] // PART_ROWS)
-    parts = spark.createDataFrame(annuli[["cell", "parts"]], "cell int, parts long")
-    index = ringed.join(F.broadcast(parts), "cell").select(
-        "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
+    ringed = placed.withColumn("slot", ring)
+    annuli = ringed.groupBy("cell", "slot").agg(
+        F.min("distance").alias("low"), F.max("distance").alias("high"), F.count("*").alias("rows"))
+    cells = Cells(annuli.toPandas())
+    index = cells.deal(ringed)
+    low, high, rows = (cells.slots[c].to_numpy() for c in ("low", "high", "rows"))
 
     def visits(asked: pd.DataFrame, opening: bool) -> pd.DataFrame:
         points = matrix(asked["vector"]).astype(np.float64)
         points = np.column_stack([points, np.zeros(len(points))])
-        away = _distances(points, centres)[:, annuli["pivot"].to_numpy()]
-        gap = np.maximum(np.maximum(annuli["low"].to_numpy() - away, away - annuli["high"].to_numpy()), 0)
+        away = _distances(points, centres)[:, cells.slots["cell"].to_numpy()]
+        gap = np.maximum(np.maximum(low - away, away - high), 0)
         order = np.argsort(gap, axis=1, kind="stable")
-        before = np.cumsum(annuli["rows"].to_numpy()[order], axis=1) - annuli["rows"].to_numpy()[order]
+        before = np.cumsum(rows[order], axis=1) - rows[order]
         first = np.zeros(gap.shape, dtype=bool)
         np.put_along_axis(first, order, before <= k, axis=1)
         wanted = first
@@ -98,15 +93,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PI
             radius2 = (points**2).sum(axis=1) + longest - 2 * asked["worst"].to_numpy(dtype=np.float64)
             radius = np.sqrt(np.maximum(radius2, 0)) * (1 + 1e-9) + 1e-6 * np.sqrt(1 + longest)
             wanted = ~first & (gap <= radius[:, None])
-        at, to = np.nonzero(wanted)
-        each = annuli["parts"].to_numpy()[to]
-        part = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-        at, to = np.repeat(at, each), np.repeat(to, each)
-        return pd.DataFrame({"cell": annuli["cell"].to_numpy()[to], "part": part,
-                             "query_id": asked["query_id"].to_numpy()[at],
-                             "vector": asked["vector"].to_numpy()[at]})
-
-    schema = f"cell int, part int, query_id long, vector {kind}"
+        return cells.visits(asked, wanted)
+
+    schema = f"cell int, part int, slots array<int>, query_id long, vector {kind}"
     asked = queries.select(F.col("vec_id").alias("query_id"), "vector")
     count = asked.count()
     opening = stored(

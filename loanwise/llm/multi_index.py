@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from loanwise.llm.storage import stored
 from loanwise.llm.vectors import (
-    PART_ROWS, each_batch, matrix, search_cells, top_ranked, usable_vectors,
+    Cells, each_batch, matrix, search_cells, top_ranked, usable_vectors,
 )
 
-CENTROIDS = 16
+CENTROIDS = 64
 # The codebooks are fitted on at most this many rows; every row is indexed.
 FIT_ROWS = 8192
 # A query reads cells until they hold this share of all rows.
-VISITED_SHARE = 0.3
+VISITED_SHARE = 0.6
 
 
 def fit_centroids(points: np.ndarray, count: int, rounds: int = 15) -> np.ndarray:
@@ -42,22 +42,20 @@ def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)[None, :] - 2 * points @ centres.T
 
 
-def nearest_cells(first: np.ndarray, second: np.ndarray, rows: np.ndarray, wanted: float) -> list[int]:
-    """Cells ``i * len(second) + j`` by summed distance, until they hold ``wanted`` rows."""
+def nearest_cells(first: np.ndarray, second: np.ndarray, rows: np.ndarray, enough: float) -> np.ndarray:
+    """Marks the centroid pairs taken, by summed distance, until they hold ``enough`` rows."""
     by_first, by_second = first.argsort(kind="stable"), second.argsort(kind="stable")
     heap = [(first[by_first[0]] + second[by_second[0]], 0, 0)]
-    cells, held = [], 0
-    while heap and held < wanted:
+    taken, held = np.zeros(rows.shape, dtype=bool), 0
+    while heap and held < enough:
         _, i, j = heapq.heappop(heap)
-        cell = by_first[i] * len(second) + by_second[j]
-        if rows[cell]:
-            cells.append(cell)
-            held += rows[cell]
+        taken[by_first[i], by_second[j]] = True
+        held += rows[by_first[i], by_second[j]]
         if j + 1 < len(second):
             heapq.heappush(heap, (first[by_first[i]] + second[by_second[j + 1]], i, j + 1))
         if j == 0 and i + 1 < len(first):
             heapq.heappush(heap, (first[by_first[i + 1]] + second[by_second[0]], i + 1, 0))
-    return cells
+    return taken
 
 
 def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int,
@@ -83,32 +81,26 @@ def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int,
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
         first, second = distances(frame)
-        return frame.assign(cell=first.argmin(axis=1) * second.shape[1] + second.argmin(axis=1))
+        return frame.assign(cell=first.argmin(axis=1), slot=second.argmin(axis=1))
 
     placed = stored(
         vectors.select("vec_id", "vector").mapInPandas(
-            each_batch(place), "vec_id long, vector array<double>, cell int"),
+            each_batch(place), "vec_id long, vector array<double>, cell int, slot int"),
         "multi-index",
     )
-    sizes = placed.groupBy("cell").agg(F.count("*").alias("rows")).toPandas()
-    rows = np.zeros(len(codebooks[0]) * len(codebooks[1]), dtype=np.int64)
-    rows[sizes["cell"]] = sizes["rows"]
-    sizes["parts"] = -(-sizes["rows"] // PART_ROWS)
-    parts = spark.createDataFrame(sizes[["cell", "parts"]], "cell int, parts long")
-    index = placed.join(F.broadcast(parts), "cell").select(
-        "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
-    wanted = max(k + 1, visited_share * rows.sum())
+    cells = Cells(placed.groupBy("cell", "slot").agg(F.count("*").alias("rows")).toPandas())
+    index = cells.deal(placed)
+    pairs = cells.slots["cell"].to_numpy(), cells.slots["slot"].to_numpy()
+    rows = np.zeros((len(codebooks[0]), len(codebooks[1])), dtype=np.int64)
+    rows[pairs] = cells.slots["rows"]
+    enough = max(k + 1, visited_share * rows.sum())
 
     def visits(asked: pd.DataFrame) -> pd.DataFrame:
-        found = [nearest_cells(a, b, rows, wanted) for a, b in zip(*distances(asked), strict=True)]
-        pairs = [(cell, part, at) for at, cells in enumerate(found)
-                 for cell in cells for part in range(-(-rows[cell] // PART_ROWS))]
-        cell, part, at = np.array(pairs).T
-        return pd.DataFrame({"cell": cell, "part": part, "query_id": asked["query_id"].to_numpy()[at],
-                             "vector": asked["vector"].to_numpy()[at]})
+        wanted = [nearest_cells(a, b, rows, enough)[pairs] for a, b in zip(*distances(asked), strict=True)]
+        return cells.visits(asked, np.array(wanted))
 
     asked = queries.select(F.col("vec_id").alias("query_id"), "vector")
-    visited = asked.mapInPandas(each_batch(visits), "cell int, part int, query_id long, vector array<double>")
+    visited = asked.mapInPandas(each_batch(visits), "cell int, part int, slots array<int>, query_id long, vector array<double>")
     return top_ranked(search_cells(index, visited, asked.count(), k), k)
 
 

@@ -47,17 +47,26 @@ def matrix(column: pd.Series) -> np.ndarray:
 
 
 def best_matches(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """For each query its ``k`` largest inner products among ``rows``, its own id left out.
+    """For each query its ``k`` largest inner products among the ``rows`` in its slots.
 
-    A matrix product finds every pair that can be among the best.  Those
-    pairs are scored again component by component, so equal vectors get equal
-    scores wherever they lie, and integer vectors get exact integers.
+    A query's own id is left out.  A matrix product finds every pair that can
+    be among the best.  Those pairs are scored again component by component,
+    so equal vectors get equal scores wherever they lie, and integer vectors
+    get exact integers.
     """
+    row_slots = rows["slot"].to_numpy()
+    open_slots = np.zeros((len(queries), row_slots.max() + 1), dtype=bool)
+    for at, slots in enumerate(queries["slots"]):
+        open_slots[at, slots[slots < open_slots.shape[1]]] = True
+    used = open_slots.any(axis=0)[row_slots]
+    rows, row_slots = rows[used], row_slots[used]
+    if rows.empty:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     left, right = matrix(queries["vector"]), matrix(rows["vector"])
     query_ids, row_ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()
     rough = left.astype(np.float64) @ right.astype(np.float64).T
-    rough[query_ids[:, None] == row_ids[None, :]] = -np.inf
-    slack = 1e-9 * (1 + np.abs(rough, where=np.isfinite(rough), out=np.zeros_like(rough)).max(axis=1))
+    slack = 1e-9 * (1 + np.abs(rough).max(axis=1))
+    rough[(query_ids[:, None] == row_ids[None, :]) | ~open_slots[:, row_slots]] = -np.inf
     worst = np.partition(rough, -k, axis=1)[:, -k] - slack if len(rows) > k else np.full(len(queries), -np.inf)
     at, to = np.nonzero((rough >= worst[:, None]) & (rough > -np.inf))
     score = np.zeros(len(at), dtype=left.dtype)
@@ -70,13 +79,46 @@ def best_matches(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
     return pd.DataFrame({"query_id": query_ids[at], "vec_id": row_ids[to], "score": score})
 
 
+class Cells:
+    """The cells of a vector index, each divided into slots.
+
+    ``slots`` is a table of ``(cell, slot, rows)``, bounded by the index's own
+    parameters.  A large cell is dealt into parts of about ``PART_ROWS`` rows.
+    """
+
+    def __init__(self, slots: pd.DataFrame):
+        self.slots = slots.sort_values(["cell", "slot"]).reset_index(drop=True)
+        self.parts = -(-self.slots.groupby("cell")["rows"].sum() // PART_ROWS)
+
+    def deal(self, placed: DataFrame) -> DataFrame:
+        """Give each placed row the part of its cell that holds it."""
+        parts = placed.sparkSession.createDataFrame(
+            list(zip(self.parts.index.tolist(), self.parts.tolist(), strict=True)), "cell int, parts int")
+        part = F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part")
+        return placed.join(F.broadcast(parts), "cell").select("cell", part, "slot", "vec_id", "vector")
+
+    def visits(self, asked: pd.DataFrame, wanted: np.ndarray) -> pd.DataFrame:
+        """One row per query and part of a cell to visit; ``wanted`` marks (query, slot row)."""
+        found = []
+        for cell, at in self.slots.groupby("cell").groups.items():
+            here, slot = wanted[:, at], self.slots["slot"].to_numpy()[at]
+            visitors = np.nonzero(here.any(axis=1))[0]
+            slots = [slot[here[v]] for v in visitors]
+            for part in range(self.parts[cell]):
+                found.append(pd.DataFrame({
+                    "cell": cell, "part": part, "slots": slots,
+                    "query_id": asked["query_id"].to_numpy()[visitors],
+                    "vector": asked["vector"].to_numpy()[visitors]}))
+        return pd.concat(found)
+
+
 def search_cells(index: DataFrame, visits: DataFrame, query_count: int, k: int) -> DataFrame:
-    """Score every visited cell of ``index`` for the queries that visit it.
+    """Score every visited slot of ``index`` for the queries that visit it.
 
-    ``index`` has ``(cell, part, vec_id, vector)``; ``visits`` has ``(cell,
-    part, query_id, vector)``.  Queries are dealt into blocks of about
-    ``QUERY_BLOCK``, and each task holds one part of one cell and one block
-    of queries, so its memory is bounded whatever the cell or table size.
+    ``index`` has ``(cell, part, slot, vec_id, vector)``; ``visits`` has
+    ``(cell, part, slots, query_id, vector)``.  Queries are dealt into blocks
+    of about ``QUERY_BLOCK``, and each task holds one part of one cell and one
+    block of queries, so its memory is bounded whatever the cell or table size.
     """
     blocks = math.ceil(query_count / QUERY_BLOCK) or 1
     kind = "long" if dict(index.dtypes)["vector"] == "array<bigint>" else "double"
