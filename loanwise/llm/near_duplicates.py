@@ -160,6 +160,19 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
     return sketched.join(of_text, "digest").select(F.col("id").alias("doc_id"), "class_id")
 
 
+def keep_one_per_class(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The documents without near-duplicates: of each class, the one with the smallest id stays."""
+    classes = duplicate_classes(documents, least)
+    firsts = classes.filter("doc_id = class_id").select(F.col("doc_id").alias("first")).distinct()
+    named = documents.select(F.struct("*").alias("document"))
+    own_id = F.coalesce("document.doc_id", F.xxhash64("document.text"))
+    # Rows repeated under one id are copies too; different texts under one id are not.
+    return (
+        named.select("document", own_id.alias("first"), F.xxhash64("document.text").alias("same"))
+        .join(firsts, "first").dropDuplicates(["first", "same"]).select("document.*")
+    )
+
+
 def near_duplicate_query(spark: SparkSession, location: str) -> DataFrame:
     """The duplicate class of every document."""
     return duplicate_classes(spark.read.parquet(f"{location}/documents.parquet"))

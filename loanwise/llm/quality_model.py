@@ -8,11 +8,9 @@ combined into one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A chunk starts every STEP bytes and reaches REACH bytes into the next one.
@@ -144,19 +142,24 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -
     return network
 
 
-def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``(doc_id, score)`` for every row, from its whole text alone."""
+def quality_score(text: Column, network: ByteNetwork) -> Column:
+    """The network's probability that the whole ``text`` has label 1."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [network.score(texts.iloc[at:at + 256].tolist()) for at in range(0, len(texts), 256)]
+        return pd.Series(np.concatenate(parts) if parts else [], index=texts.index, dtype="float64")
+
+    return score(text)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at:at + 256]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "score": network.score(rows["text"].tolist())})
 
-    return documents.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+def keep_quality(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+    network = fit_quality(documents, labels)
+    return documents.filter(quality_score(F.col("text"), network) >= least)
 
 
-def held_out(doc_id) -> F.Column:
+def held_out(doc_id: Column) -> Column:
     """A third of all documents, by id, whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
@@ -166,6 +169,6 @@ def quality_query(spark: SparkSession, location: str) -> DataFrame:
     documents = spark.read.parquet(f"{location}/documents.parquet")
     labels = spark.read.parquet(f"{location}/labels.parquet")
     network = fit_quality(documents, labels.filter(~held_out(F.col("doc_id"))))
-    scored = score_quality(documents, network)
+    scored = documents.select("doc_id", quality_score(F.col("text"), network).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

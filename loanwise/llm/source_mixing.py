@@ -58,9 +58,10 @@ def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share: float = MIX_
 
 
 def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """``(doc_id, text_hash, size, source_size, target, copies)`` per row of ``documents``.
+    """``(doc_id, row, source, size, source_size, target, copies)`` per row of ``documents``.
 
     Reads ``doc_id``, ``text`` and ``source``; other columns are ignored.
+    ``row`` is a hash of the id and text.
     ``copies`` is 0 to ``MOST_COPIES``.  The words taken from a source differ
     from its target by at most half of one document.  Random numbers are
     hashes of the id and text, so reruns agree and repeated rows tie; ties
@@ -69,7 +70,7 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
     size = word_count(F.col("text"))
     random = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(2**52)) + 0.5) / F.lit(float(2**52))
     sized = stored(
-        documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), size.alias("size"),
+        documents.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("row"), size.alias("size"),
                          random.alias("u")),
         "document-sizes",
     )
@@ -94,7 +95,7 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
         .filter((F.col("held") < F.col("room")) & (F.col("held") + F.col("words") >= F.col("room")))
         .select(F.col("source").alias("edge_of"), F.col("bucket").alias("edge"), "held", "room")
     )
-    in_edge = Window.partitionBy("source", "bucket").orderBy("rank", "doc_id", "text_hash").rowsBetween(
+    in_edge = Window.partitionBy("source", "bucket").orderBy("rank", "doc_id", "row").rowsBetween(
         Window.unboundedPreceding, -1)
     cut = ranked.join(edges, F.col("source").eqNullSafe(F.col("edge_of")), "left")
     # Only one bucket of each source needs its documents in order.
@@ -104,10 +105,20 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
         "more", F.coalesce(F.col("rank").isNotNull() & (F.col("edge").isNull() | (F.col("bucket") < F.col("edge"))),
                            F.lit(False)))
     return inside.unionByName(outside).select(
-        "doc_id", "text_hash", "source", "size", "source_size", "target",
+        "doc_id", "row", "source", "size", "source_size", "target",
         (F.col("certain") + F.col("more").cast("int")).cast("int").alias("copies"))
 
 
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """Each document as often as the mix takes it, with all its columns."""
+    copies = mix_copies(documents).groupBy("row").agg(F.sum("copies").cast("int").alias("copies"))
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"))
+    return (
+        rows.join(copies.filter("copies > 0"), "row").dropDuplicates(["row"])
+        .select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
+    )
+
+
 def source_mix_query(spark: SparkSession, location: str) -> DataFrame:
     """The words that the mix takes from every document."""
     copies = mix_copies(spark.read.parquet(f"{location}/documents.parquet"))
