@@ -92,6 +92,23 @@ def _grouped(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield keys[order[low]], *(c[order[low:high]] for c in columns)
 
 
+def _packed(rows: np.ndarray, values: np.ndarray, packs: int) -> pd.DataFrame:
+    """Values by row, as one table row for each of ``packs`` groups of rows."""
+    found = [(p, rows[at].tobytes(), values[at].tobytes()) for p, at in _by_slice(rows.view(np.uint64), packs)]
+    return pd.DataFrame(found, columns=["pack", "rows", "values"])
+
+
+def _per_row(packed: DataFrame, width: int) -> DataFrame:
+    """``(row, values)``: each row's values, ``width`` bytes apiece, from all packs."""
+
+    def unpack(group: pd.DataFrame) -> pd.DataFrame:
+        rows = np.frombuffer(b"".join(group["rows"]), np.int64)
+        values = np.frombuffer(b"".join(group["values"]), f"V{width}")
+        return pd.DataFrame([(r, v.tobytes()) for r, v in _grouped(rows, values)], columns=["row", "values"])
+
+    return packed.groupBy("pack").applyInPandas(unpack, "row long, values binary")
+
+
 def repeated_windows(segments: list[bytes], keys: np.ndarray, owners: np.ndarray) -> list[tuple[int, int, int]]:
     """``(segment, first byte, end)`` of the windows that a smaller owner's segment also has.
 
@@ -130,9 +147,10 @@ def repeated_windows(segments: list[bytes], keys: np.ndarray, owners: np.ndarray
 
 
 def repeated_spans(rows: DataFrame, slices: int) -> DataFrame:
-    """``(row, spans)``: where the rows with ``(row, doc_id, text)`` repeat earlier documents.
+    """``(row, values, copy)``: where the rows with ``(row, doc_id, text)`` repeat earlier documents.
 
-    ``spans`` are packed pairs of 32-bit byte positions; they may overlap.
+    ``values`` are packed pairs of 32-bit byte positions, which may overlap;
+    ``copy`` marks a text that is repeated as a whole.
     """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,14 +170,14 @@ def repeated_spans(rows: DataFrame, slices: int) -> DataFrame:
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         several = np.minimum.reduceat(row, starts) != np.maximum.reduceat(row, starts)
         kept = np.repeat(several, np.diff(np.append(starts, len(key))))
-        return pd.DataFrame([(r, k.tobytes()) for r, k in _grouped(row[kept], key[kept])], columns=["row", "keys"])
+        return _packed(row[kept], key[kept], slices)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names, ids = batch["row"].to_numpy(), batch["doc_id"].fillna(LAST_ID).to_numpy(np.int64)
             for low, high, raw in _encoded(batch["text"]):
                 owner, first, count, key = key_runs(raw)
-                wanted = np.frombuffer(b"".join(b"".join(k) for k in batch["keys"].iloc[low:high]), np.uint64)
+                wanted = np.frombuffer(b"".join(batch["values"].iloc[low:high]), np.uint64)
                 kept = np.isin(key, wanted)
                 owner, first, count, key = owner[kept], first[kept], count[kept], key[kept]
                 out = []
@@ -209,38 +227,53 @@ def repeated_spans(rows: DataFrame, slices: int) -> DataFrame:
             holder = first[np.arange(len(part)) - np.repeat(np.cumsum(each) - each, each) + low[part]]
             spans.append(np.column_stack([row[holder], start[holder] + found[part, 1], start[holder] + found[part, 2]]))
         spans = np.concatenate(spans)
-        return pd.DataFrame([(r, s.astype(np.int32).tobytes()) for r, s in _grouped(spans[:, 0], spans[:, 1:])],
-                            columns=["row", "spans"])
-
-    common = (
-        rows.select("row", "text").mapInPandas(keys, "slice int, keys binary, rows binary")
-        .groupBy("slice").applyInPandas(shared, "row long, keys binary")
-        .groupBy("row").agg(F.collect_list("keys").alias("keys"))
-    )
-    return (
-        rows.join(common, "row", "left").filter("keys IS NOT NULL")
+        return _packed(spans[:, 0].copy(), spans[:, 1:].astype(np.int32), slices)
+
+    packed = "pack int, rows binary, values binary"
+    copies = later_copies(rows)
+    others = rows.join(copies, "row", "left").filter("copy IS NULL").drop("copy")
+    common = _per_row(
+        others.mapInPandas(keys, "slice int, keys binary, rows binary").groupBy("slice").applyInPandas(shared, packed), 8)
+    spans = _per_row(
+        others.join(common, "row", "left").filter("values IS NOT NULL")
         .mapInPandas(segments, "slice int, texts binary, lengths binary, keys binary, which binary, "
                                "ids binary, rows binary, starts binary")
-        .groupBy("slice").applyInPandas(repeats, "row long, spans binary")
-        .groupBy("row").agg(F.collect_list("spans").alias("spans"))
-    )
+        .groupBy("slice").applyInPandas(repeats, packed), 8)
+    whole = copies.select("row", F.lit(None).cast("binary").alias("values"), "copy")
+    return spans.withColumn("copy", F.lit(None).cast("boolean")).unionByName(whole)
+
+
+def later_copies(rows: DataFrame) -> DataFrame:
+    """``(row, copy)`` of texts of ``LENGTH`` bytes or more that a smaller id has word for word.
+
+    Nothing is left of them, and what they could cover elsewhere the first
+    copy covers too, so they need no search.
+    """
+    ids = F.coalesce("doc_id", F.lit(LAST_ID))
+    digests = rows.filter(F.octet_length("text") >= LENGTH).select("row", ids.alias("id"), F.md5("text").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return (digests.join(first, "digest").filter("id > first")
+            .select("row", F.lit(True).alias("copy")).distinct())
 
 
 @F.pandas_udf(CUT)
-def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """What is left of each text's bytes without its spans."""
+def cut_spans(texts: pd.Series, spans: pd.Series, copies: pd.Series) -> pd.DataFrame:
+    """What is left of each text's bytes without its spans; nothing of a copy."""
     out = []
-    for text, found in zip(texts, spans, strict=True):
+    for text, found, copy in zip(texts, spans, copies, strict=True):
         raw = (text or "").encode("utf-8", "replace")
-        edges = np.zeros(len(raw) + 1, np.int32)
-        for packed in found if found is not None else ():
-            start, end = np.frombuffer(packed, np.int32).reshape(-1, 2).T
+        if copy:
+            out.append((b"", len(raw), len(raw), 1))
+        elif found:
+            edges = np.zeros(len(raw) + 1, np.int32)
+            start, end = np.frombuffer(found, np.int32).reshape(-1, 2).T
             np.add.at(edges, start, 1)
             np.add.at(edges, end, -1)
-        gone = np.cumsum(edges)[:-1] > 0
-        runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-        kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if runs else raw
-        out.append((kept, len(raw), int(gone.sum()), runs))
+            gone = np.cumsum(edges)[:-1] > 0
+            runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+            out.append((np.frombuffer(raw, np.uint8)[~gone].tobytes(), len(raw), int(gone.sum()), runs))
+        else:
+            out.append((raw, len(raw), 0, 0))
     return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
 
@@ -264,7 +297,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
         text = F.col("document.text")
     else:
         text = F.col("text")
-    joined = rows.join(covered, "row", "left").withColumn("cut", cut_spans(text, "spans"))
+    joined = rows.join(covered, "row", "left").withColumn("cut", cut_spans(text, "values", F.coalesce("copy", F.lit(False))))
     return joined.select("document" if "document" in rows.columns else F.struct("doc_id", "text").alias("document"), "cut")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHALLOW = 24
+SHALLOW = 40
 
 
 def words_at(data: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
@@ -57,8 +57,8 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndar
     """Order the suffixes of ``data`` starting at ``at`` by their first ``depth`` bytes.
 
     Returns the order, and for each suffix in order whether it differs from
-    the one before.  ``depth`` is at least ``SHALLOW + 8``, and every suffix
-    has that many bytes.
+    the one before.  ``depth`` is more than ``SHALLOW``, and every suffix has
+    that many bytes.
     """
     order, new = np.arange(len(at)), np.zeros(len(at), dtype=bool)
     new[:1] = True
@@ -72,7 +72,7 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndar
     tied = np.flatnonzero(~new)
     here, before = at[order[tied]], at[order[tied - 1]]
     same = np.ones(len(tied), dtype=bool)
-    for reached in [*range(SHALLOW, depth - 7, 8), depth - 8]:
+    for reached in {*range(SHALLOW, depth - 7, 8), depth - 8}:
         same &= words_at(data, here + reached) == words_at(data, before + reached)
     starts = np.append(np.flatnonzero(new), len(at))
     for group in np.unique(np.searchsorted(starts, tied[~same], side="right") - 1):
