@@ -46,13 +46,13 @@ def shingle_hashes(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.nda
     hashes, owner = word_hashes(texts)
     if not len(hashes):
         return hashes, owner
-    runs = np.zeros_like(hashes)
-    whole = np.zeros(len(hashes), dtype=bool)
-    for i in range(words):
-        same = owner[i:] == owner[:len(owner) - i]
-        runs[:len(hashes) - i][same] += mix(hashes[i:][same] + np.uint64(i))
-        whole[:len(hashes) - i] = same
-        whole[len(hashes) - i:] = False
+    count, runs = len(hashes), np.zeros_like(hashes)
+    for i in range(min(words, count)):
+        same = owner[i:] == owner[:count - i]
+        runs[:count - i][same] += mix(hashes[i:][same] + np.uint64(i))
+    whole = np.zeros(count, dtype=bool)
+    if count >= words:
+        whole[:count - words + 1] = owner[words - 1:] == owner[:count - words + 1]
     kept = whole | np.append(True, owner[1:] != owner[:-1])
     return mix(runs[kept]), owner[kept]
 
