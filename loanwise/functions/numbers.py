@@ -11,7 +11,7 @@ from loanwise.functions.text import folded
 PERIODS_PER_YEAR: dict[str, int] = {"biweekly": 26, "weekly": 52, "monthly": 12, "twice a month": 24}
 
 # A finite decimal number, optionally signed, with an optional exponent.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -89,15 +89,18 @@ def test_json_scalar(spark):
         '{"DynamicRequestObject": {"ssn": {"v": "1"}}}', '{"DynamicRequestObject": {"ssn": [1]}}',
         '{"DynamicRequestObject": {"ssn": null}}', '{"DynamicRequestObject": {"SSN": "9"}}',
         '{"DynamicRequestObject": {"ssn": "9"', None, "", '{"DynamicRequestObject": {"ssn": ""}}',
+        '{"DynamicRequestObject": {"ssn": 900000001.0}}', '{"DynamicRequestObject": {"ssn": "9"}} more',
+        '{"DynamicRequestObject": {"ssn": "9"}}, {}',
     ]
     got = [r[0] for r in one_col(spark, bodies).select(json_scalar("v", "$.DynamicRequestObject.ssn")).collect()]
-    assert got == ["900000747", "900000747", None, None, None, None, None, None, None, ""]
+    assert got == ["900000747", "900000747", None, None, None, None, None, None, None, "",
+                   "900000001.0", None, None]
 
 
 def test_finite_number(spark):
-    texts = ["34", "0.0633", "1e-2", "-5", "n/a", "NaN", "Infinity", "1d", "", None, "1e400", " 34", ".5"]
+    texts = ["34", "0.0633", "1e-2", "-5", "n/a", "NaN", "Infinity", "1d", "", None, "1e400", " 34", ".5", "34\n"]
     got = [r[0] for r in one_col(spark, texts).select(finite_number("v")).collect()]
-    assert got == [34.0, 0.0633, 0.01, -5.0, None, None, None, None, None, None, None, None, 0.5]
+    assert got == [34.0, 0.0633, 0.01, -5.0, None, None, None, None, None, None, None, None, 0.5, None]
 
 
 def test_rules_stay_native(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanwise.plans import jobs
 from loanwise.plans.features import MODEL_FEATURES
+from loanwise.sources.requests import parse_score_requests
 
 BAD = object()
 
@@ -26,7 +27,8 @@ def as_text(v):
 def brute_parse(payload):
     """Records as lists of eleven texts, or None for a payload that is an error."""
     try:
-        doc = json.loads(payload)
+        # Numbers stay the text they are written as.
+        doc = json.loads(payload, parse_float=str, parse_int=str)
     except (TypeError, ValueError):
         return None
     if isinstance(doc, list):
@@ -37,7 +39,7 @@ def brute_parse(payload):
         if not all(v is None or isinstance(v, list) for v in doc.values()):
             return None
         lists = [doc.get(k) for k in MODEL_FEATURES]
-        sizes = {len(v) for v in lists if v is not None}
+        sizes = {len(v) for v in doc.values() if v is not None}
         if len(sizes) > 1:
             return None
         n = sizes.pop() if sizes else 0
@@ -65,15 +67,32 @@ def test_parse_matches_brute_force(spark, odd_dir):
             for gv, wv in zip(g, w):
                 if wv is BAD:
                     continue
-                if wv is not None and gv is not None and wv not in ("NaN",):
-                    try:
-                        assert float(gv) == float(wv)
-                        continue
-                    except ValueError:
-                        pass
                 assert gv == wv, (payload, g, w)
 
 
+# Made-up payloads: (text, pti of each record, or None for an error).
+EXACT = [
+    ('[{"pti": 0.0003}, {"pti": 0.10}, {"pti": 1e-2}, {"pti": 34.50}, {"pti": -5}]', ["0.0003", "0.10", "1e-2", "34.50", "-5"]),
+    ('\n\t[{"pti": 7}]\n', ["7"]), ('[{"pti": NaN}, {"pti": "1 \\" 2"}, {"pti": 3}]', ["NaN", '1 " 2', "3"]),
+    ('[{"pti":0.2}] garbage', None), ('[{"pti":1}][{"pti":2}]', None), ('[{"pti":1}],[{"pti":2}]', None),
+    ("[{'pti':1}]", None), ('[{"pti":090}]', None), ('[{1:2}]', None), ('[{"pti":1.}]', None), ("", None), (None, None),
+    ('{"other":[1,2]}', [None, None]), ('{"pti":[0.10,null],"other":null}', ["0.10", None]),
+    ('{"pti":[0.1,0.2],"other":[1]}', None), ("[]", []), ("5", None), ('["a"]', None),
+    ('[{"pti": 0.50, "other": "' + 'x1 \\"' * 200_000 + '"}]', ["0.50"]),
+]
+
+
+def test_numbers_keep_their_text_and_malformed_payloads_are_errors(spark):
+    requests = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(EXACT)], "request_id long, payload string")
+    rows = parse_score_requests(requests).orderBy("request_id", "pos").collect()
+    for i, (payload, wanted) in enumerate(EXACT):
+        found = [r for r in rows if r.request_id == i]
+        if wanted is None:
+            assert [r.error is not None for r in found] == [True], payload
+        else:
+            assert [r.pti for r in found] == wanted, (payload or "")[:80]
+
+
 def test_request_scores_equal_per_record_batch_scores(spark, odd_dir):
     from loanwise.operators.scoring import score_golden_model
 
