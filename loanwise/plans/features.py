@@ -1,12 +1,11 @@
 """The wide loan feature table and the per-loan model inputs derived from it.
 
-``loan_features`` is one lazy plan.  Its joins are grouped by key so each key
-is shuffled once: applicant lookups and leads on ``applicant_id``, customer
-lookups and snapshots on ``customer_id``, first payments on ``loan_id`` (the
-fatal-return count is a window over that same partitioning, so payments are
-read once), and inquiries last on the ssn, because a QA ssn can make that
-fan-out large and it should not be shuffled again.  E-mails are exploded from
-the customer row, which needs no join at all.
+``loan_features`` is one lazy plan.  Lookups that give a loan one row (the
+applicant, the customer's picks, its fatal returns) are joined first, while a
+loan still is one row.  Joins that multiply rows follow, and the inquiries come
+last, because a QA ssn can make that fan-out large and it should not be
+shuffled again.  E-mails are exploded from the customer row, which needs no
+join at all.
 
 ``loan_model_inputs`` computes the same per-loan row without building the
 fan-out product: the smallest e-mail domain is an array minimum over the
@@ -27,7 +26,7 @@ from loanwise.functions.text import email_domain, normalize_ssn
 from loanwise.operators.customers import address_picks, bank_picks, employment_picks
 from loanwise.operators.joins import band_join, left_join_hot_keys
 from loanwise.operators.loans import (
-    LEAD_BAND, bureau_picks, eligible_loans, first_payment_rows, inquiry_rows, is_fatal_return,
+    LEAD_BAND, bureau_picks, eligible_loans, fatal_counts, first_payment_rows, inquiry_rows,
     lead_rows, snapshot_rows,
 )
 
@@ -104,16 +103,15 @@ def loan_features(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataFra
     """
     t = tables
     df = _applicant_stage(t)
-    df = band_join(df, lead_rows(t["leads"]), "applicant_id", "funding_date", "lead_date", *LEAD_BAND,
-                   left_keys=t["loans"])
     custs = t["customers"].select("customer_id", "pay_frequency", "dob", "emails", F.lit(True).alias("_has_customer"))
     df = _customer_stage(df, custs, t)
-    df = df.join(snapshot_rows(t["snapshots"], as_of), "customer_id", "left")
+    df = df.join(fatal_counts(t["payments"]), "loan_id", "left")
     df = df.join(first_payment_rows(t["payments"]).drop("payment_id"), "loan_id", "left")
-    per_loan = Window.partitionBy("loan_id")
-    fatal = F.sum(is_fatal_return("return_code").cast("int")).over(per_loan)
+    df = df.join(snapshot_rows(t["snapshots"], as_of), "customer_id", "left")
+    df = band_join(df, lead_rows(t["leads"]), "applicant_id", "funding_date", "lead_date", *LEAD_BAND,
+                   left_keys=t["loans"])
     df = df.withColumns({
-        "is_fatal": positive_flag(fatal),
+        "is_fatal": positive_flag("fatal_returns"),
         "is_late": positive_flag("days_since_due"),
         "pti": payment_to_income("scheduled_payment", "salary", "pay_frequency"),
         "customer_age": year_span("dob", "funding_date"),

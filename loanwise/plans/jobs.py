@@ -1,8 +1,8 @@
 """Named jobs: each reads the source tables under ``location`` and returns one result.
 
 Every job takes ``(spark, location)``, reads the tables it needs with their
-declared schemas (checked first) and returns a lazy DataFrame.  The as-of
-date of the feature table defaults to ``AS_OF``.
+declared schemas (checked first) and returns a DataFrame.  Jobs that read the
+nightly snapshots also take ``as_of``, the day after the snapshot to use.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from loanwise.operators import customers as cu
 from loanwise.operators import fit as fi
 from loanwise.operators import loans as lo
 from loanwise.operators import metrics as me
+from loanwise.operators import monitoring as mo
 from loanwise.operators import preprocess as pp
 from loanwise.operators import scoring as sc
 from loanwise.operators import trees as tr
@@ -72,9 +73,9 @@ def loan_lead_matches_job(spark: SparkSession, location: str) -> DataFrame:
     return lo.loan_lead_matches(base, t["leads"])
 
 
-def delinquency_snapshot_job(spark: SparkSession, location: str) -> DataFrame:
+def delinquency_snapshot_job(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     base, t = _base(spark, location, "snapshots")
-    return lo.delinquency_snapshot(base, t["snapshots"], AS_OF)
+    return lo.delinquency_snapshot(base, t["snapshots"], as_of)
 
 
 def latest_bureau_scores_job(spark: SparkSession, location: str) -> DataFrame:
@@ -130,13 +131,20 @@ FEATURE_TABLES = (
 MODEL_TABLES = ("loans", "applicants", "customers", "employments", "addresses", "bank_accounts", "payments")
 
 
-def loan_features_job(spark: SparkSession, location: str) -> DataFrame:
-    return fe.loan_features(_tables(spark, location, *FEATURE_TABLES), AS_OF)
+def loan_features_job(spark: SparkSession, location: str, as_of: str = AS_OF, output: str | None = None) -> DataFrame:
+    """Write the feature table of ``as_of`` to ``output/as_of=<date>`` and return it as written.
+
+    ``output`` defaults to a fresh folder under the shared folder.
+    """
+    path = os.path.join(output or run_folder(spark, "loan_features"), f"as_of={as_of}")
+    features = fe.loan_features(_tables(spark, location, *FEATURE_TABLES), as_of)
+    features.write.mode("overwrite").parquet(path)
+    return spark.read.schema(features.schema).parquet(path)
 
 
-def loan_row_multiplicity_job(spark: SparkSession, location: str) -> DataFrame:
+def loan_row_multiplicity_job(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     t = _tables(spark, location, "loans", "applicants", "customers", "leads", "payments", "snapshots", "inquiries")
-    return fe.loan_row_multiplicity(t, AS_OF)
+    return fe.loan_row_multiplicity(t, as_of)
 
 
 def loan_model_inputs_job(spark: SparkSession, location: str) -> DataFrame:
@@ -232,11 +240,13 @@ def train_fpd_model_job(spark: SparkSession, location: str) -> DataFrame:
     return tn.train_fpd_model(train, run_folder(spark, "train_fpd_model"))
 
 
-def score_batch_job(spark: SparkSession, location: str) -> DataFrame:
+def score_batch_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
+    """Score every base loan with the model saved in the folder ``artifacts``; without one, train first."""
     rows, train = _model_rows(spark, location)
-    folder = run_folder(spark, "score_batch")
-    tn.train_fpd_model(train, folder)
-    return tn.score_saved(rows, folder, folder + "-scored")
+    if artifacts is None:
+        artifacts = run_folder(spark, "train_fpd_model")
+        tn.train_fpd_model(train, artifacts)
+    return tn.score_saved(rows, artifacts, run_folder(spark, "score_batch"))
 
 
 def _golden_scores(spark: SparkSession, location: str) -> DataFrame:
@@ -263,6 +273,26 @@ def score_band_summary_job(spark: SparkSession, location: str) -> DataFrame:
     return me.score_bands(_golden_scores(spark, location))
 
 
+def _labelled_base(spark: SparkSession, location: str, *more: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    t = _tables(spark, location, "loans", "applicants", *more)
+    return lo.eligible_loans(t["loans"]).join(t["applicants"].select("applicant_id"), "applicant_id"), t
+
+
+def fpd_rate_by_funding_week_job(spark: SparkSession, location: str) -> DataFrame:
+    return mo.fpd_rate_by_funding_week(_labelled_base(spark, location)[0])
+
+
+def vendor_score_power_job(spark: SparkSession, location: str) -> DataFrame:
+    base, t = _labelled_base(spark, location, "leads", "bureau_responses")
+    shared_dir(spark)
+    return mo.vendor_score_power(base, t["leads"], t["bureau_responses"])
+
+
+def audit_source_links_job(spark: SparkSession, location: str) -> DataFrame:
+    names = sorted({name for table, _, parent in mo.SOURCE_LINKS for name in (table, parent)})
+    return mo.audit_source_links(_tables(spark, location, *names), run_folder(spark, "orphan_rows"))
+
+
 def _requests(spark: SparkSession, location: str) -> DataFrame:
     return _tables(spark, location, "score_requests")["score_requests"]
 

@@ -20,16 +20,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    When the session names none, one is chosen and recorded in the session:
-    a fresh temporary folder for a local master, else a folder under the
-    warehouse directory, which a cluster keeps on shared storage.
+    When the session names none, a local master gets a fresh temporary folder,
+    recorded in the session.  On a cluster only its owner knows which storage
+    is shared, so there it is an error.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if spark.sparkContext.master.startswith("local"):
-            path = tempfile.mkdtemp(prefix="loanwise-ckpt-")
-        else:
-            path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_loanwise_checkpoints")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder on storage that all executors share")
+        path = tempfile.mkdtemp(prefix="loanwise-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path

@@ -3,6 +3,7 @@
 from loanwise.operators import preprocess as pp
 from loanwise.operators import scoring as sc
 from loanwise.plans import jobs
+from loanwise.plans.features import loan_features
 
 
 def plan(df) -> str:
@@ -40,13 +41,16 @@ def test_request_scoring_does_not_shuffle(spark, sf001):
 def test_feature_table_reads_each_fan_out_source_once(spark, sf001):
     import re
 
-    text = jobs.loan_features_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    tables = jobs._tables(spark, sf001, *jobs.FEATURE_TABLES)
+    text = loan_features(tables, jobs.AS_OF)._jdf.queryExecution().executedPlan().toString()
     scans = re.findall(r"FileScan parquet \[([^\]]*)\].*?Location: [^\[\n]*\[[^\]]*/(\w+)\.parquet\]", text)
     widths: dict[str, list[int]] = {}
     for cols, name in scans:
         widths.setdefault(name, []).append(len(cols.split(",")))
-    for name in ("payments", "snapshots", "customers"):
+    for name in ("snapshots", "customers"):
         assert len(widths[name]) == 1, (name, widths[name])
+    # Payments are read once as rows and once for the fatal count of each loan.
+    assert len(widths["payments"]) == 2, widths["payments"]
     # Loans and leads also feed the band join's key-and-day pass, which reads two columns.
     for name in ("loans", "leads"):
         full = [w for w in widths[name] if w > 2]
