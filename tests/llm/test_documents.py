@@ -88,6 +88,21 @@ def test_near_copies_share_a_class(spark):
     assert duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_texts_with_a_common_passage(spark):
+    passage, texts = _prose(9, 60), []
+    for pair in range(300):
+        own = _prose(100 + pair, 40)
+        texts += [f"{passage} {own} one", f"{passage} {own} two"]
+    random.Random(1).shuffle(texts)
+    documents = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    classes = {r.doc_id: r.class_id for r in duplicate_classes(documents).collect()}
+    where = {}
+    for i, text in enumerate(texts):
+        where.setdefault(tuple(text.split()[60:70]), []).append(classes[i])
+    assert sum(a != b for a, b in where.values()) == 0
+    assert len(set(classes.values())) == len(where)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=25), st.lists(st.integers(0, 9), min_size=1, max_size=25))
 def test_alignment_matches_the_full_table(a, b):
