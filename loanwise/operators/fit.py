@@ -6,7 +6,8 @@ most a few hundred rows) reach the driver.
 * Exact medians: a global ``median`` would merge every distinct value in one
   task.  Instead an approximate quantile brackets the two middle ranks,
   exact counts are taken only inside that narrow bracket, and a running sum
-  over the bracket finds the two middle values on the executors.
+  over the bracket finds the two middle values on the executors.  Exact
+  deciles work alike.
 * Modes: value counts per (feature, value) are grouped across the cluster;
   a hot value is combined map-side like any other.
 * Frequent levels keep levels whose share of rows is at least ``min_share``,
@@ -15,7 +16,9 @@ most a few hundred rows) reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,67 +47,62 @@ def _long_form(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame
     return stacked.where(F.col("value").isNotNull())
 
 
-def _holds(rank) -> F.Column:
-    """The distinct value's rank range [_start, _end) holds ``rank``."""
-    return (F.col("_start") <= rank) & (rank < F.col("_end"))
+def values_at_ranks(df: DataFrame, cols: Sequence[str], shares: Sequence[float], ranks: Callable[[int], Sequence[int]],
+                    spread: float = 4.0 / SKETCH_ACCURACY) -> dict[str, dict[int, float]]:
+    """Per column, the exact values at the 0-based ``ranks(n)`` of its ``n`` non-missing values.
 
-
-def exact_medians(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> dict[str, float | None]:
-    """Exact median of each column over non-NULL, non-NaN values (mean of the two middle ones)."""
+    The ranks must lie near the ``shares`` of all values, which are ascending.
+    A sketch brackets each share.  Inside the brackets every distinct value is
+    counted; all values between two brackets are counted together.  A running
+    sum then gives each distinct value its ranks.  A column whose ranks fall
+    outside its brackets is searched again with wider ones.  Columns without
+    values give no ranks.
+    """
     values = _valid(df, cols)
-    spread = 4.0 / SKETCH_ACCURACY
+    around = [min(1.0, max(0.0, share + side)) for share in shares for side in (-spread, spread)]
     first = values.agg(*[
         expr for c in cols for expr in (
-            F.count(c).alias(f"n_{c}"),
-            F.percentile_approx(c, [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)], SKETCH_ACCURACY).alias(f"q_{c}"),
-        )
+            F.count(c).alias(f"n_{c}"), F.percentile_approx(c, around, SKETCH_ACCURACY).alias(f"q_{c}"))
     ]).first()
-    out: dict[str, float | None] = {}
-    bounds = {}
-    for c in cols:
-        n = first[f"n_{c}"]
-        if not n:
-            out[c] = None
-        else:
-            lo, hi = first[f"q_{c}"]
-            bounds[c] = (n, lo, hi)
-    if not bounds:
-        return out
-    long = _long_form(values, list(bounds), "double")
-    lo_of = F.coalesce(*[F.when(F.col("feature") == c, F.lit(b[1])) for c, b in bounds.items()])
-    hi_of = F.coalesce(*[F.when(F.col("feature") == c, F.lit(b[2])) for c, b in bounds.items()])
-    # One grouped pass: values below the bracket share a NULL key (their count),
-    # values inside it keep their own key, values above it are dropped.  A
-    # running sum per feature, NULL key first, gives each distinct value its
-    # rank range; only the rows holding the two middle ranks are collected.
-    kept = long.where(F.col("value") <= hi_of).select(
-        "feature", F.when(F.col("value") >= lo_of, F.col("value")).alias("value")
-    )
-    counted = kept.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    upto = Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    wanted = {c: set(ranks(first[f"n_{c}"])) for c in cols if first[f"n_{c}"]}
+    if not wanted:
+        return {c: {} for c in cols}
+
+    def keyed(c: str) -> F.Column:
+        edges, value = first[f"q_{c}"], F.col(c)
+        low = F.coalesce(*[F.when(value <= hi, F.lit(lo)) for lo, hi in zip(edges[::2], edges[1::2], strict=True)])
+        # Values below their bracket come first under its lower edge.
+        return F.struct(F.lit(c).alias("feature"), F.greatest(value, low).alias("value"),
+                        (value >= low).alias("inside"), low.isNotNull().alias("kept"))
+
+    counted = (
+        values.select(F.explode(F.array(*[keyed(c) for c in wanted])).alias("k")).select("k.*").where("kept")
+        .groupBy("feature", "value", "inside").agg(F.count(F.lit(1)).alias("n"))
     )
-    ranks = {c: ((b[0] - 1) // 2, b[0] // 2) for c, b in bounds.items()}
-    low_rank = F.coalesce(*[F.when(F.col("feature") == c, F.lit(r[0])) for c, r in ranks.items()])
-    high_rank = F.coalesce(*[F.when(F.col("feature") == c, F.lit(r[1])) for c, r in ranks.items()])
-    ranged = counted.withColumn("_end", F.sum("n").over(upto)).withColumn("_start", F.col("_end") - F.col("n"))
-    picked = ranged.where(F.col("value").isNotNull() & (_holds(low_rank) | _holds(high_rank)))
-    picks: dict[str, dict[int, float]] = {}
-    for r in picked.select("feature", "value", "_start", "_end").collect():
-        for k in ranks[r["feature"]]:
-            if r["_start"] <= k < r["_end"]:
-                picks.setdefault(r["feature"], {})[k] = r["value"]
-    retry = []
-    for c, (k_low, k_high) in ranks.items():
-        got = picks.get(c, {})
-        if k_low in got and k_high in got:
-            out[c] = (got[k_low] + got[k_high]) / 2.0
-        else:
-            retry.append(c)
-    if retry:
-        out.update({r["feature"]: r["m"] for r in _long_form(values, retry, "double")
-                    .groupBy("feature").agg(F.median("value").alias("m")).collect()})
-    return out
+    upto = Window.partitionBy("feature").orderBy("value", "inside").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = counted.withColumn("end", F.sum("n").over(upto)).withColumn("start", F.col("end") - F.col("n"))
+    holds = [(F.col("feature") == c) & (F.col("start") <= k) & (F.col("end") > k) for c, ks in wanted.items() for k in ks]
+    found: dict[str, dict[int, float]] = {c: {} for c in cols}
+    for r in ranged.where(F.col("inside") & reduce(or_, holds)).collect():
+        found[r["feature"]].update({k: r["value"] for k in wanted[r["feature"]] if r["start"] <= k < r["end"]})
+    missed = [c for c, ks in wanted.items() if len(found[c]) < len(ks)]
+    return found | (values_at_ranks(df, missed, shares, ranks, spread * 16) if missed else {})
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> dict[str, float | None]:
+    """Exact median of each column over non-NULL, non-NaN values (mean of the two middle ones)."""
+    middle = values_at_ranks(df, cols, [0.5], lambda n: [(n - 1) // 2, n // 2])
+    return {c: (min(v.values()) + max(v.values())) / 2.0 if v else None for c, v in middle.items()}
+
+
+def exact_deciles(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> dict[str, list[float]]:
+    """Nine ascending edges per column: the smallest value that at least j tenths of the values don't exceed."""
+    def ranks(n: int) -> list[int]:
+        return [-(-j * n // 10) - 1 for j in range(1, 10)]
+
+    found = values_at_ranks(df, cols, [j / 10 for j in range(1, 10)], ranks)
+    counts = _valid(df, cols).agg(*[F.count(c).alias(c) for c in cols]).first()
+    return {c: [found[c][k] for k in ranks(counts[c])] if counts[c] else [] for c in cols}
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES, accuracy: int = 10_000) -> dict[str, float | None]:

@@ -4,9 +4,9 @@ The exact AUC sums, over distinct scores, positives times (negatives below +
 half the negatives tied).  Negatives below a score need a running sum in
 score order; an unpartitioned window would run in one task, so distinct
 scores are range-bucketed by approximate quantiles (one bucket per
-``scores_per_bucket`` distinct scores, at most ``max_buckets``), each bucket
-runs its own window, and per-bucket offsets (a table of at most
-``max_buckets`` rows, so it is broadcast) are joined back.  The per-score
+``scores_per_bucket`` distinct scores), each bucket runs its own window, and
+per-bucket offsets (one small row for each bucket, so they are broadcast) are
+joined back.  The per-score
 counts are checkpointed to the shared folder, so the later passes read that
 reduced table instead of recomputing the scores.
 """
@@ -28,9 +28,8 @@ def _labelled(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def _bucketed(df: DataFrame, probabilities: list[float], error: float) -> DataFrame:
-    cuts = sorted({q for q in df.approxQuantile("_s", probabilities, error) if q is not None})
-    splits = [float("-inf"), *cuts, float("inf")]
+def _bucketed(df: DataFrame, cuts: list[float]) -> DataFrame:
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     return Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(df)
 
 
@@ -38,8 +37,7 @@ def _result(spark, auc, positives, negatives) -> DataFrame:
     return spark.createDataFrame([(auc, positives, negatives)], "auc double, positives bigint, negatives bigint")
 
 
-def roc_auc(df: DataFrame, label: str = "is_fpd", score: str = "p1", max_buckets: int = 1024,
-            scores_per_bucket: int = 50_000) -> DataFrame:
+def roc_auc(df: DataFrame, label: str = "is_fpd", score: str = "p1", scores_per_bucket: int = 50_000) -> DataFrame:
     """Exact ROC AUC with ties counting half; NULL when a class is absent."""
     rows = _labelled(df, label, score)
     shared_dir(df.sparkSession)
@@ -53,9 +51,10 @@ def roc_auc(df: DataFrame, label: str = "is_fpd", score: str = "p1", max_buckets
     spark = df.sparkSession
     if positives == 0 or negatives == 0:
         return _result(spark, None, positives, negatives)
-    buckets = max(1, min(max_buckets, totals["distinct"] // scores_per_bucket))
+    buckets = max(1, totals["distinct"] // scores_per_bucket)
     if buckets > 1:
-        bucketed = _bucketed(per_score, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+        bucketed = _bucketed(per_score, per_score.approxQuantile(
+            "_s", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets)))
     else:
         bucketed = per_score.withColumn("_b", F.lit(0.0))
     per_bucket = sorted((r["_b"], r["n"]) for r in bucketed.groupBy("_b").agg(F.sum("_neg").alias("n")).collect())
@@ -70,12 +69,19 @@ def roc_auc(df: DataFrame, label: str = "is_fpd", score: str = "p1", max_buckets
 
 
 def roc_auc_binned(df: DataFrame, label: str = "is_fpd", score: str = "p1", bins: int = 1000) -> DataFrame:
-    """ROC AUC from at most ``bins`` quantile bins of the score, pairs in a bin counted as ties."""
-    rows = _labelled(df, label, score)
-    probs = [i / bins for i in range(1, bins)]
+    """ROC AUC from at most ``bins`` score bins, pairs in a bin counted as ties.
+
+    Half of the edges are quantiles of the positives' scores and half of the
+    negatives'.  So no bin mixes many of the rarer class with others, and the
+    error stays below ``2 / bins`` however rare a class is.
+    """
+    shared_dir(df.sparkSession)
+    rows = _labelled(df, label, score).checkpoint()
+    probs = [2 * i / bins for i in range(1, bins // 2)]
+    cuts = [q for y in (0, 1) for q in rows.where(F.col("_y") == y).approxQuantile("_s", probs, 1.0 / (5 * bins))]
     counts = sorted(
         (r["_b"], r["pos"], r["neg"])
-        for r in _bucketed(rows, probs, 1.0 / (10 * bins)).groupBy("_b").agg(
+        for r in _bucketed(rows, cuts).groupBy("_b").agg(
             F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
         ).collect()
     )

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanwise.functions.numbers import nan_to_null
+from loanwise.operators.fit import exact_deciles
 from loanwise.operators.joins import band_join
 from loanwise.operators.loans import LEAD_BAND, bureau_picks, lead_rows
 from loanwise.operators.metrics import roc_auc
+from loanwise.plans.features import MODEL_FEATURES, NUMERIC_FEATURES
 
 # (table, reference column, table it refers to).
 SOURCE_LINKS = (
@@ -76,3 +79,38 @@ def vendor_score_power(base: DataFrame, leads: DataFrame, bureau_responses: Data
         found.append((name, *counts.first(), auc))
     return scored.sparkSession.createDataFrame(
         found, "vendor_score string, loans bigint, scored_loans bigint, defaults bigint, auc double")
+
+
+def feature_stability(inputs: DataFrame, levels: dict[str, tuple[str, ...]], label: str = "is_fpd",
+                      least_share: float = 0.0001, limit: float = 0.25) -> DataFrame:
+    """Population stability index of each model input between labelled and unlabelled loans.
+
+    ``inputs`` has the cleaned model inputs and ``label``.  Numbers are binned
+    by the deciles of the labelled rows and texts by their frequent ``levels``,
+    with one more bin for other texts and one for missing values.
+    """
+    edges = exact_deciles(inputs.where(F.col(label).isNotNull()))
+
+    def bin_of(c: str) -> F.Column:
+        if c in NUMERIC_FEATURES:
+            value = nan_to_null(F.col(c).cast("double"))
+            below = sum((F.when(value > e, 1).otherwise(0) for e in edges[c]), F.lit(0))
+            return F.when(value.isNotNull(), below.cast("string"))
+        # Levels get a prefix, so that no level is taken for the bin of other texts.
+        known = F.col(c).isin(list(levels.get(c, ())))
+        return F.when(F.col(c).isNotNull(), F.when(known, F.concat(F.lit("="), c)).otherwise("other"))
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), bin_of(c).alias("bin")) for c in MODEL_FEATURES])
+    bins = (
+        inputs.select(F.col(label).isNotNull().alias("known"), F.explode(pairs).alias("p"))
+        .groupBy("p.feature", "p.bin").agg(F.count_if("known").alias("t"), F.count_if(~F.col("known")).alias("s"))
+    )
+    totals = bins.groupBy("feature").agg(F.sum("t").alias("training_rows"), F.sum("s").alias("scoring_rows"))
+    t = F.greatest(F.try_divide("t", "training_rows"), F.lit(least_share))
+    s = F.greatest(F.try_divide("s", "scoring_rows"), F.lit(least_share))
+    both = (F.col("training_rows") > 0) & (F.col("scoring_rows") > 0)
+    found = bins.join(totals, "feature").groupBy("feature", "training_rows", "scoring_rows").agg(
+        F.sum(F.when(both, (s - t) * F.log(s / t))).alias("psi"))
+    listed = inputs.sparkSession.createDataFrame([(c,) for c in MODEL_FEATURES], "feature string").join(found, "feature", "left")
+    rows = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("training_rows", "scoring_rows")]
+    return listed.select("feature", *rows, "psi", (F.col("psi") > limit).alias("drifted"))

@@ -144,9 +144,3 @@ def preprocess_features(df: DataFrame, artifacts: Artifacts, keep: tuple[str, ..
     """``keep`` columns plus the eleven encoded inputs named ``<feature>_x``."""
     cols = encoded(input_columns(), artifacts)
     return df.select(*keep, *[cols[c].alias(encoded_name(c)) for c in MODEL_FEATURES])
-
-
-def with_encoded_features(df: DataFrame, artifacts: Artifacts) -> DataFrame:
-    """The input rows unchanged plus the eleven ``<feature>_x`` columns."""
-    cols = encoded(input_columns(), artifacts)
-    return df.withColumns({encoded_name(c): cols[c] for c in MODEL_FEATURES})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanwise.operators.preprocess import Artifacts, encoded, encoded_name, input_columns
-from loanwise.operators.trees import EXPRESSION_NODE_LIMIT, TreeModel, margin, probability_columns
+from loanwise.operators.trees import EXPRESSION_NODE_LIMIT, TreeModel, list_margins, margin, probability_columns
 from loanwise.plans.features import MODEL_FEATURES
 from loanwise.sources.applications import application_inputs
 
@@ -89,3 +89,26 @@ def score_batch(df: DataFrame, artifacts: Artifacts, model: TreeModel, node_limi
         probs["score"].alias("score"),
         probs["predicted"].alias("predicted"),
     )
+
+
+def explain_scores(model_inputs: DataFrame, artifacts: Artifacts, model: TreeModel) -> DataFrame:
+    """``(loan_id, p1, reasons, effects)``: the inputs that raise each loan's default probability.
+
+    An input's effect is how far ``p1`` falls when that input alone is
+    missing.  Inputs with an effect above 0 are listed, largest first, ties in
+    model order.  An input that is missing already has no effect.
+    """
+    x = encoded_inputs(input_columns(), artifacts)
+    missing = encoded_inputs({c: F.lit(None) for c in MODEL_FEATURES}, artifacts)
+    used = [c for c in MODEL_FEATURES if encoded_name(c) in model.features]
+    variants = [x, *[{**x, encoded_name(c): missing[encoded_name(c)]} for c in used]]
+    rows = F.array(*[F.array(*[v[f] for f in model.features]) for v in variants])
+    scored = model_inputs.select("loan_id", list_margins(model, rows).alias("_m")).select(
+        "loan_id", F.transform("_m", lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(-m))).alias("_p"))
+    effects = F.array(*[
+        F.struct((F.col("_p")[0] - F.col("_p")[i + 1]).alias("effect"), F.lit(-i).alias("place"), F.lit(c).alias("input"))
+        for i, c in enumerate(used)])
+    listed = scored.select(
+        "loan_id", F.col("_p")[0].alias("p1"),
+        F.sort_array(F.filter(effects, lambda e: e["effect"] > 0), asc=False).alias("_listed"))
+    return listed.select("loan_id", "p1", F.col("_listed.input").alias("reasons"), F.col("_listed.effect").alias("effects"))

@@ -172,6 +172,21 @@ def margin_udf(model: TreeModel, x: Mapping[str, Column]) -> Column:
     return margins(*[x[f].cast("double") for f in features])
 
 
+def list_margins(model: TreeModel, rows: Column) -> Column:
+    """The margin of every row of an array column; a row is an array of ``model.features`` values."""
+    packed = _Packed(model, model.features)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def margins(lists: pd.Series) -> pd.Series:
+        sizes = [0 if rows is None else len(rows) for rows in lists]
+        flat = [row for rows in lists if rows is not None for row in rows]
+        matrix = np.array(flat, dtype=np.float64).reshape(len(flat), len(model.features))
+        found = np.split(packed.margins(matrix), np.cumsum(sizes)[:-1]) if sizes else []
+        return pd.Series([None if rows is None else m for rows, m in zip(lists, found, strict=True)], dtype=object)
+
+    return margins(rows.cast("array<array<double>>"))
+
+
 def margin(model: TreeModel, x: Mapping[str, Column], node_limit: int = EXPRESSION_NODE_LIMIT) -> Column:
     """Margin by expression for small models, by vectorised UDF for large ones."""
     return margin_expression(model, x) if len(model.nodes) <= node_limit else margin_udf(model, x)

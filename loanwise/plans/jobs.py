@@ -24,6 +24,7 @@ from loanwise.plans import requests as rq
 from loanwise.plans import training as tn
 from loanwise.session import run_folder, shared_dir
 from loanwise.sources import requests as sr
+from loanwise.sources.artifacts import load_artifacts
 from loanwise.sources.schemas import SOURCE_TABLES
 from loanwise.sources.tables import load_sources, read_tables
 from loanwise.streaming import scoring as st
@@ -240,13 +241,45 @@ def train_fpd_model_job(spark: SparkSession, location: str) -> DataFrame:
     return tn.train_fpd_model(train, run_folder(spark, "train_fpd_model"))
 
 
-def score_batch_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
-    """Score every base loan with the model saved in the folder ``artifacts``; without one, train first."""
-    rows, train = _model_rows(spark, location)
+def _model_folder(spark: SparkSession, location: str, artifacts: str | None) -> str:
+    """The folder ``artifacts`` of a saved model; without one, a model is trained and saved first."""
     if artifacts is None:
         artifacts = run_folder(spark, "train_fpd_model")
-        tn.train_fpd_model(train, artifacts)
-    return tn.score_saved(rows, artifacts, run_folder(spark, "score_batch"))
+        tn.train_fpd_model(_model_rows(spark, location)[1], artifacts)
+    return artifacts
+
+
+def score_batch_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
+    """Score every base loan with the model saved in the folder ``artifacts``; without one, train first."""
+    folder = _model_folder(spark, location, artifacts)
+    return tn.score_saved(loan_model_inputs_job(spark, location), folder, run_folder(spark, "score_batch"))
+
+
+def score_batch_stream_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
+    """Score loans as they arrive with a saved model; the result equals ``score_batch_job``."""
+    scored = st.trained_loan_stream(spark, location, _model_folder(spark, location, artifacts))
+    folder = run_folder(spark, "score_batch_stream")
+    return st.run_until_caught_up(scored, os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
+
+
+def score_requests_trained_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
+    """Score raw request payloads with a saved model."""
+    return rq.score_requests(_requests(spark, location), *load_artifacts(spark, _model_folder(spark, location, artifacts)))
+
+
+def explain_scores_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
+    """The inputs that raise each base loan's default probability under a saved model."""
+    saved = load_artifacts(spark, _model_folder(spark, location, artifacts))
+    return sc.explain_scores(loan_model_inputs_job(spark, location), *saved)
+
+
+def feature_stability_job(spark: SparkSession, location: str) -> DataFrame:
+    """How far each model input of loans without an outcome has drifted from the training loans."""
+    shared_dir(spark)
+    rows = loan_model_inputs_job(spark, location).checkpoint()
+    levels = tn.fit_artifacts(fe.loan_training_rows(rows), through="levels").artifacts.levels
+    cleaned = pp.clean(pp.input_columns())
+    return mo.feature_stability(rows.select("is_fpd", *[cleaned[c].alias(c) for c in fe.MODEL_FEATURES]), levels)
 
 
 def _golden_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -58,11 +58,6 @@ def _checked(spark: SparkSession, location: str, names: Iterable[str]) -> dict[s
     return frames
 
 
-def check_tables(spark: SparkSession, location: str, names: Iterable[str] = SOURCE_TABLES) -> None:
-    """Compare stored and declared schemas of ``names``; raise listing every problem."""
-    _checked(spark, location, names)
-
-
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source table with its declared schema (extra stored columns are not read)."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(location, name))

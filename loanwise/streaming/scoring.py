@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanwise.operators.preprocess import Artifacts
-from loanwise.operators.scoring import STAND_IN_ARTIFACTS, STAND_IN_MODEL, score_golden_model
+from loanwise.operators.scoring import STAND_IN_ARTIFACTS, STAND_IN_MODEL, score_batch, score_golden_model
 from loanwise.operators.trees import TreeModel
 from loanwise.plans.features import model_input_lookups, model_inputs_for
 from loanwise.plans.requests import score_requests
 from loanwise.session import shared_dir
+from loanwise.sources.artifacts import load_artifacts
 from loanwise.sources.tables import read_tables, stream_table
 
 LOAN_LOOKUPS = ("applicants", "customers", "employments", "addresses", "bank_accounts", "payments")
@@ -38,13 +39,24 @@ def request_stream(spark: SparkSession, location: str, artifacts: Artifacts = ST
     return score_requests(stream_table(spark, location, "score_requests", max_files_per_trigger), artifacts, model)
 
 
+def model_input_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streaming model inputs of arriving base loans."""
+    shared_dir(spark)
+    lookups = {name: df.checkpoint() for name, df in model_input_lookups(read_tables(spark, location, LOAN_LOOKUPS)).items()}
+    return model_inputs_for(stream_table(spark, location, "loans", max_files_per_trigger), lookups)
+
+
 def loan_stream(spark: SparkSession, location: str, artifacts: Artifacts = STAND_IN_ARTIFACTS,
                 model: TreeModel = STAND_IN_MODEL, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming DataFrame of scored base loans."""
-    shared_dir(spark)
-    lookups = {name: df.checkpoint() for name, df in model_input_lookups(read_tables(spark, location, LOAN_LOOKUPS)).items()}
-    loans = stream_table(spark, location, "loans", max_files_per_trigger)
-    return score_golden_model(model_inputs_for(loans, lookups), artifacts, model)
+    return score_golden_model(model_input_stream(spark, location, max_files_per_trigger), artifacts, model)
+
+
+def trained_loan_stream(spark: SparkSession, location: str, folder: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streaming counterpart of batch scoring with the model saved in ``folder``."""
+    artifacts, model = load_artifacts(spark, folder)
+    return score_batch(model_input_stream(spark, location, max_files_per_trigger), artifacts, model)
 
 
 def start(scored: DataFrame, output: str, checkpoint: str, available_now: bool = True,

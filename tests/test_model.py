@@ -69,6 +69,18 @@ def test_auc_matches_pairwise_count_with_ties(spark):
     assert me.roc_auc(empty).first()["auc"] is None
 
 
+def test_binned_auc_is_close_where_one_class_is_rare(spark):
+    rows = [(0, 0.5)] * 50_000 + [(0, 0.5 + i / 1e5) for i in range(49_950)] + [(1, 0.5 + i / 1e9) for i in range(1, 51)]
+    df = spark.createDataFrame(rows, "is_fpd int, p1 double")
+    assert abs(me.roc_auc_binned(df).first()["auc"] - me.roc_auc(df).first()["auc"]) <= 0.005
+
+
+def test_ranks_outside_their_bracket_are_searched_again(spark):
+    df = spark.createDataFrame([(float(i % 500),) for i in range(2000)], "salary double")
+    found = fi.values_at_ranks(df, ["salary"], [0.5], lambda n: [0, n // 2, n - 1])
+    assert found == {"salary": {0: 0.0, 1000: 250.0, 1999: 499.0}}
+
+
 def test_exact_median_and_modes(spark):
     rng = np.random.default_rng(5)
     values = [float(v) for v in rng.integers(0, 40, size=1001)] + [float("nan"), None]
