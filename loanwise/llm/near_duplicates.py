@@ -4,7 +4,8 @@ Each sketch of a document takes the few smallest of its hashed word runs,
 where the second occurrence of a run counts as another run, and keeps them in
 text order.  Two documents share a sketch only if they share these runs in the
 same order, so sketches follow edit similarity rather than set overlap.
-Documents that share a sketch are compared by aligning their runs.
+Documents that share a sketch are compared by aligning their runs, unless
+others already link them or a bound shows that they differ too much.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from loanwise.llm.storage import stored
 
 SIMILARITY = 0.8
 SKETCHES, SKETCH_RUNS = 16, 3
+SIGNATURE_WORDS = 8
+# Texts of one sketch are paired in blocks of about this many.
+BLOCK_TEXTS = 8000
 
 
 def order_sketches(runs: np.ndarray, owner: np.ndarray, sketches: int = SKETCHES,
@@ -54,6 +58,18 @@ def order_sketches(runs: np.ndarray, owner: np.ndarray, sketches: int = SKETCHES
     return found
 
 
+def run_signatures(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """One row of ``SIGNATURE_WORDS`` integers for each text that ``owner`` names, in order.
+
+    Every run flips one bit of its text's row, so the rows of two texts differ
+    in at most as many bits as there are runs that only one of them has.
+    """
+    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    word, bit = (runs >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS), np.uint64(1) << (runs & np.uint64(63))
+    return np.column_stack([
+        np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), starts) for w in range(SIGNATURE_WORDS)])
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Runs matched in order, as a share of all runs of either text.
 
@@ -89,7 +105,7 @@ def _common(a: np.ndarray, b: np.ndarray, band: int) -> int:
 
 
 def document_sketches(documents: DataFrame) -> DataFrame:
-    """``(id, digest, runs, sketches)``: a digest of each text's words, its size and its sketches."""
+    """``(id, digest, runs, sketches, signature)``: a digest of each text's words, its size, and hashes of its runs."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,46 +113,68 @@ def document_sketches(documents: DataFrame) -> DataFrame:
             for low, high in text_batches(texts):
                 runs, owner = shingle_hashes(texts[low:high])
                 rows: list = [None] * (high - low)
+                signatures: list = [None] * (high - low)
                 if len(runs):
-                    for at, found in zip(np.unique(owner), order_sketches(runs, owner).view(np.int64), strict=True):
-                        rows[at] = found
+                    sketches, bits = (f(runs, owner).view(np.int64) for f in (order_sketches, run_signatures))
+                    for i, at in enumerate(np.unique(owner)):
+                        rows[at], signatures[at] = sketches[i], bits[i]
                 digest = [hashlib.md5(" ".join(t.lower().split()).encode("utf-8", "replace")).digest()
                           for t in texts[low:high]]
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high], "digest": digest,
-                                    "runs": np.bincount(owner, minlength=high - low), "sketches": rows})
+                                    "runs": np.bincount(owner, minlength=high - low), "sketches": rows,
+                                    "signature": signatures})
 
     return documents.select("id", "text").mapInPandas(
-        sketch, "id long, digest binary, runs long, sketches array<long>")
+        sketch, "id long, digest binary, runs long, sketches array<long>, signature array<long>")
 
 
-def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, class_id)`` for every row; near-duplicates share the smallest id of their class.
-
-    Reads ``doc_id`` and ``text``.  Texts are the same if their lower-cased
-    words are; a null text is empty, and all empty texts are copies.  Texts
-    link if their runs of five words align to a similarity of ``least``, and
-    classes are the connected components of the links.  A row without an id
-    takes a hash of its text for one.
+def first_pairs(shared: DataFrame) -> DataFrame:
+    """``(a, b)``: each text with the hub of each of its sketches, and with its neighbour there.
 
-    Copies are reduced to one text first.  Each text is then compared with the
-    first text in each of its sketches and with its neighbour there, so a
-    large class makes links in proportion to its size, not to its square.
+    The hub is the text whose own sketches have the most texts.  Among edited
+    copies that is the original: each edit takes a copy out of some of the
+    sketches that most others have.
     """
-    named = documents.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("id"), "text")
-    sketched = stored(document_sketches(named), "sketches")
-    texts = sketched.groupBy("digest").agg(
-        F.min("id").alias("first"), F.max("runs").alias("runs"), F.min("sketches").alias("sketches"))
-    members = stored(
-        texts.filter("runs > 0").select(F.col("first").alias("id"), "runs", F.explode("sketches").alias("sketch")),
-        "sketch-members")
-    heads = members.groupBy("sketch").agg(F.min("id").alias("a"), F.count("*").alias("size")).filter("size > 1")
-    shared = members.join(heads, "sketch")
+    weights = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    hubs = shared.join(weights, "id").groupBy("sketch").agg(F.max(F.struct("weight", "id"))["id"].alias("hub"))
     neighbour = F.lag("id").over(Window.partitionBy("sketch").orderBy("runs", "id"))
-    pairs = (
-        shared.withColumn("near", neighbour)
-        .select(F.col("id").alias("b"), F.explode(F.array("a", "near")).alias("a"))
+    return (
+        shared.withColumn("near", neighbour).join(hubs, "sketch")
+        .select(F.col("id").alias("b"), F.explode(F.array("hub", "near")).alias("a"))
         .filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
+
+
+def open_pairs(shared: DataFrame, classes: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """``(a, b)``: all texts that share a sketch, are in different classes and could be similar.
+
+    Pairs are left out only if their sizes or signatures prove a similarity
+    below ``least``.  The texts of a sketch are dealt into blocks, and each
+    pair of blocks is a key of its own, so no task pairs a whole large sketch.
+    """
+    placed = shared.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    mixed = placed.groupBy("sketch").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS)
+    texts = stored(
+        placed.join(mixed.filter("low < high").select("sketch"), "sketch").join(signatures, "id")
+        .select("sketch", "id", "runs", "class_id", "signature", blocks.alias("blocks"),
+                F.pmod(F.xxhash64("id"), blocks).alias("block")),
+        "open-texts")
+    a = texts.withColumn("low", F.col("block")).withColumn("high", F.explode(F.expr("sequence(block, blocks - 1)")))
+    b = texts.withColumn("high", F.col("block")).withColumn("low", F.explode(F.expr("sequence(0L, block)")))
+    apart = " + ".join(f"bit_count(a.signature[{w}] ^ b.signature[{w}])" for w in range(SIGNATURE_WORDS))
+    return (
+        a.alias("a").join(b.alias("b"), (F.col("a.sketch") == F.col("b.sketch")) & (F.col("a.low") == F.col("b.low"))
+                          & (F.col("a.high") == F.col("b.high")) & (F.col("a.class_id") != F.col("b.class_id"))
+                          & F.expr("a.low < a.high OR a.id < b.id")
+                          & (F.least("a.runs", "b.runs") >= F.greatest("a.runs", "b.runs") * least - 1e-6)
+                          & (F.expr(apart) <= (F.col("a.runs") + F.col("b.runs")) * ((1 - least) / (1 + least)) + 1e-6))
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    )
+
+
+def similar_pairs(named: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose texts align to a similarity of ``least``."""
     pairs = stored(pairs, "candidates")
     asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
 
@@ -149,12 +187,41 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
             yield batch.loc[similar, ["a", "b"]]
 
     compared = stored(named.join(asked, "id").select("id", "text"), "compared-texts")
-    links = (
+    return stored(
         pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInPandas(align, "a long, b long")
-    )
-    joined = connected_components(links).withColumnRenamed("id", "first")
+        .mapInPandas(align, "a long, b long"), "similar-pairs")
+
+
+def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, class_id)`` for every row; near-duplicates share the smallest id of their class.
+
+    Reads ``doc_id`` and ``text``.  Texts are the same if their lower-cased
+    words are; a null text is empty, and all empty texts are copies.  Texts
+    link if their runs of five words align to a similarity of ``least``, and
+    classes are the connected components of the links.  A row without an id
+    takes a hash of its text for one.
+
+    Copies are reduced to one text first.  Each text is then compared with the
+    hub of each of its sketches and with its neighbour there, which links most
+    of a large class in proportion to its size, not to its square.  All texts
+    that share a sketch and are still in different classes are compared next.
+    """
+    named = documents.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("id"), "text")
+    sketched = stored(document_sketches(named), "sketches")
+    texts = sketched.groupBy("digest").agg(
+        F.min("id").alias("first"), F.max("runs").alias("runs"), F.min("sketches").alias("sketches"))
+    members = stored(
+        texts.filter("runs > 0").select(F.col("first").alias("id"), "runs", F.explode("sketches").alias("sketch")),
+        "sketch-members")
+    sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = stored(members.join(sizes, "sketch"), "shared-sketches")
+    classes = connected_components(similar_pairs(named, first_pairs(shared), least))
+    signatures = sketched.select("id", "signature").distinct()
+    more = similar_pairs(named, open_pairs(shared, classes, signatures, least), least)
+    if not more.isEmpty():
+        classes = connected_components(more.unionByName(classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))))
+    joined = classes.withColumnRenamed("id", "first")
     of_text = texts.select("digest", "first").join(joined, "first", "left").select(
         "digest", F.coalesce("class_id", "first").alias("class_id"))
     return sketched.join(of_text, "digest").select(F.col("id").alias("doc_id"), "class_id")

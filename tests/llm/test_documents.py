@@ -103,6 +103,22 @@ def test_near_copies_are_found_among_texts_with_a_common_passage(spark):
     assert len(set(classes.values())) == len(where)
 
 
+def test_copies_with_different_edits_meet_through_their_original(spark):
+    # Copies are similar to their original only; the two originals share half of their words.
+    passage, texts = _prose(11, 120), []
+    originals = [f"{passage} {_prose(12, 120)}", f"{passage} {_prose(13, 120)}"]
+    r = random.Random(2)
+    for copy in range(300):
+        words = originals[copy % 3 // 2].split()
+        for part in range(4):
+            words[60 * part + r.randint(5, 54)] = f"edit{copy}x{part}"
+        texts.append((copy % 3 // 2, " ".join(words)))
+    texts += enumerate(originals)
+    documents = spark.createDataFrame([(i, t, "", 0) for i, (_, t) in enumerate(texts)], SCHEMA)
+    classes = {r.doc_id: r.class_id for r in duplicate_classes(documents).collect()}
+    assert classes == {i: 2 * group for i, (group, _) in enumerate(texts)}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=25), st.lists(st.integers(0, 9), min_size=1, max_size=25))
 def test_alignment_matches_the_full_table(a, b):
