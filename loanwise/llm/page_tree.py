@@ -14,6 +14,8 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 # A start tag of the key closes an open element of the value that holds it.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
+# Any other start tag ends an open head, whose end tag may be left out.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 
 # Words in class, id and role, by the kind of block they tend to name.
 NAMES = {
@@ -86,7 +88,14 @@ class PageTree(HTMLParser):
             if tag in barrier:
                 return
 
+    def end_head(self) -> None:
+        if self.nodes[self.open[-1]].tag == "head":
+            self.end_block()
+            self.close_down_to({"head"}, set())
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.pieces.append(" ")
         if tag == "a":
@@ -116,6 +125,8 @@ class PageTree(HTMLParser):
             self.close_down_to({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.pieces.append(data)
             self.linked += len(data.strip()) * self.links

@@ -177,6 +177,12 @@ def test_article_text_is_told_from_the_rest():
     assert wrong < 0.02 * blocks
 
 
+@pytest.mark.parametrize("start", ["<p>", "<b>", "<img src=x>", "", "</head><body>", "<body>"])
+def test_text_after_an_unclosed_head_is_seen(start):
+    tree = PageTree(f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}First words<p>More")
+    assert [n.text for n in tree.nodes if n.tag == "#text"] == ["First words", "More"]
+
+
 def test_pages_keep_every_row(spark):
     html = ('<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>One  two.<br>Three <b>four.<p>Short.</article>'
             '<script>var t="</p>";</script><footer>&copy; us</footer>')
