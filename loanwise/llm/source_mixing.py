@@ -1,10 +1,12 @@
 """Mixing document sources to target weights by Pareto order sampling.
 
 Each source gets a target number of words.  Every document first gets the
-whole copies that its expected number of copies makes certain.  The fraction
-left over is its inclusion probability ``p`` for one more copy: documents are
-ranked by random odds divided by inclusion odds, ``u/(1-u) / (p/(1-p))``, and
-the lowest ranks are taken until the source's target is met.
+whole copies that its source's expected number of copies makes certain.  The
+fraction ``p`` left over is the share of the source to take once more.  A
+document's own inclusion odds for that copy are ``p/(1-p)`` times its size over
+the source's mean size, so longer documents are likelier.  Documents are ranked
+by random odds ``u/(1-u)`` divided by inclusion odds, and the lowest ranks are
+taken until the source's target is met.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share: float = MIX_SHARE) -> DataFrame:
-    """Add ``target`` to a table of ``(source, source_size)``, one row per source.
+    """Add ``target`` to a table with ``source`` and ``source_size``, one row per source.
 
     Sources in code-point order, NULL last, weigh ``weights`` in turn and
     share ``share`` times all words.  No target exceeds ``MOST_COPIES`` times
@@ -54,7 +56,7 @@ def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share: float = MIX_
         .withColumn("level", F.max("level").over(everything))
     )
     target = F.least("most", F.col("level") * F.col("weight"))
-    return levels.select("source", "source_size", target.alias("target"))
+    return levels.select(*sizes.columns, target.alias("target"))
 
 
 def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -74,10 +76,12 @@ def mix_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
                          random.alias("u")),
         "document-sizes",
     )
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    targets = source_targets(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.avg("size").alias("mean_size")))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     certain = F.least(F.floor(expected), F.lit(MOST_COPIES))
-    odds = F.col("p") / (1 - F.col("p"))
+    # Empty documents count as one word here, so they keep a chance.
+    odds = F.col("p") / (1 - F.col("p")) * F.greatest("size", F.lit(1)) / F.col("mean_size")
     rank = F.when(F.col("p") > 0, F.col("u") / (1 - F.col("u")) / odds)
     ranked = (
         sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))

@@ -35,6 +35,12 @@ def test_each_source_is_taken_near_its_target(spark):
     assert mix_documents(documents.limit(0)).count() == 0
 
 
+def test_longer_documents_are_likelier_to_be_taken_once_more(spark):
+    documents = spark.createDataFrame([(i, "word " * (100 if i % 2 else 10), "one", "") for i in range(2000)], DOCUMENTS)
+    copies = {r["size"]: r.copies for r in mix_copies(documents).groupBy("size").agg(F.avg("copies").alias("copies")).collect()}
+    assert copies[100] - 1 > 2 * (copies[10] - 1) > 0
+
+
 def test_targets_share_out_what_capped_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}
