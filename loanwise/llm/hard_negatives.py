@@ -164,11 +164,11 @@ def ranged_matches(vectors: DataFrame, searches: DataFrame, centres: np.ndarray,
                           F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
 
     def walk(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"anchor_id": [], "search": [], "vec_id": [], "score": []})]
+        found = [pd.DataFrame(columns=["anchor_id", "search", "vec_id", "score"], dtype="int64")]
         if len(rows):
             asked = asked.sort_values(["cluster", "anchor_id", "search"])
             found += [walk_list(rows, own, centres[cluster], k, same_label) for cluster, own in asked.groupby("cluster")]
-        return pd.concat(found).astype("int64")
+        return pd.concat(found)
 
     matches = rows.groupBy("part", "block").cogroup(asked.groupBy("part", "block")).applyInPandas(walk, MATCHES)
     order = Window.partitionBy("anchor_id", "search").orderBy(F.desc("score"), "vec_id")

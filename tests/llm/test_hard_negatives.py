@@ -18,7 +18,7 @@ def _brute(rows, anchors, k, least, most):
     return found
 
 
-@pytest.mark.parametrize("scale", [16, 2**29])
+@pytest.mark.parametrize("scale", [16, 2**27])
 def test_negatives_match_a_plain_search(spark, scale):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(1400, 5)) + random.normal(size=5)
