@@ -15,21 +15,23 @@ filters reads the documents again.
 from __future__ import annotations
 
 import itertools
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import md5
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.llm.storage import stored
 
 # About this many characters of text make a shard of the matrix.
-SHARD_CHARS = 12_000_000
-# Words numbered in one task, about.
+SHARD_CHARS = 8_000_000
+# About so many words of the shards' dictionaries are numbered together.
 SLOT_WORDS = 1_000_000
 FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS = 50, 65, 5
@@ -55,21 +57,37 @@ def _counts(places: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(places, edges))
 
 
+def _thin(numbers: np.ndarray) -> bytes:
+    """32-bit integers as their differences, low bytes first, which compresses well."""
+    return np.diff(numbers.astype("<i4"), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _thick(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4")
+    return np.cumsum(steps, dtype=np.int32)
+
+
 def _local_shard(texts: list[str]) -> tuple[dict, dict]:
-    """The matrix of some texts with columns of its own, and their character counts."""
+    """The matrix of some texts with columns of its own, and their character counts.
+
+    The columns are in the order of the words' hashes.
+    """
     raw = [text.encode("utf-8", "replace") for text in texts]
     # Without arguments, bytes are split at runs of the six ASCII white space characters.
     split = [r.split() for r in raw]
-    columns: dict[bytes, int] = defaultdict(itertools.count().__next__)
+    seen: dict[bytes, int] = defaultdict(itertools.count().__next__)
     total = sum(map(len, split))
-    column = np.fromiter(map(columns.__getitem__, itertools.chain.from_iterable(split)), np.int64, total)
-    row = np.repeat(np.arange(len(split)), [len(words) for words in split])
-    entries, counts = np.unique(row * max(len(columns), 1) + column, return_counts=True)
-    row, column = np.divmod(entries, max(len(columns), 1))
+    column = np.fromiter(map(seen.__getitem__, itertools.chain.from_iterable(split)), np.int64, total)
+    words = list(seen)
+    order = np.argsort(np.fromiter(map(crc32, words), np.int64, len(words)), kind="stable")
+    column = np.argsort(order)[column]
+    row = np.repeat(np.arange(len(split)), [len(own) for own in split])
+    entries, counts = np.unique(row * max(len(words), 1) + column, return_counts=True)
+    row, column = np.divmod(entries, max(len(words), 1))
     data, edges = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
     matrix = {
-        "words": list(columns), "starts": np.searchsorted(row, np.arange(len(split) + 1)).astype("<i4").tobytes(),
-        "columns": column.astype("<i4").tobytes(), "counts": counts.astype("<i4").tobytes(),
+        "words": b" ".join([words[i] for i in order]), "word_count": len(words),
+        "starts": _thin(np.searchsorted(row, np.arange(len(split) + 1))), "columns": _thin(column), "counts": _thin(counts),
     }
     letters = {"capitals": _counts(np.flatnonzero((data >= 65) & (data <= 90)), edges),
                "symbols": _counts(np.flatnonzero(SYMBOL[data]), edges), "digest": [md5(r).digest() for r in raw]}
@@ -101,30 +119,49 @@ def term_matrix(documents: DataFrame) -> DataFrame:
                 yield pd.DataFrame([{"shard": number, "documents": rows, **matrix}])
                 number += 1
 
+    shard = f"shard long, documents array<{DOCUMENT}>, starts binary, columns binary, counts binary"
     local = stored(
         documents.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "part", "text").mapInPandas(
-            build, f"shard long, documents array<{DOCUMENT}>, words array<binary>, starts binary, columns binary, counts binary"),
-        "term-shards")
-    # A word is numbered within its slot; slots take turns, so all numbers are nearly gapless.
-    slots = 1 + (local.agg(F.sum(F.size("words"))).first()[0] or 0) // SLOT_WORDS
-    slot = F.pmod(F.xxhash64("word"), F.lit(slots))
-    place = F.dense_rank().over(Window.partitionBy("slot").orderBy("word")) - 1
-    numbers = (
-        local.select("shard", F.posexplode("words").alias("at", "word")).withColumn("slot", slot)
-        .select("shard", "at", (place * slots + F.col("slot")).alias("number"))
-        .groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("at", "number")))["number"].alias("numbers"))
-    )
+            build, f"{shard}, words binary, word_count long"), "term-shards")
+    slots = 1 + (local.agg(F.sum("word_count")).first()[0] or 0) // SLOT_WORDS
+    numbers = column_numbers(local.select("shard", "words"), slots)
 
     def number_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            columns = []
-            for own, numbers in zip(batch["columns"], batch["numbers"], strict=True):
-                known = np.array([] if numbers is None else numbers, "<i8")
-                columns.append(known[np.frombuffer(own, "<i4")].tobytes())
-            yield batch.assign(columns=columns).drop(columns="numbers")
-
-    return local.drop("words").join(numbers, "shard", "left").mapInPandas(
-        number_columns, f"shard long, documents array<{DOCUMENT}>, starts binary, columns binary, counts binary")
+            for r in batch.itertuples():
+                known = np.frombuffer(b"".join([] if r.numbers is None else r.numbers), "<i8")
+                starts, columns, counts = map(_thick, (r.starts, r.columns, r.counts))
+                yield pd.DataFrame([{"shard": r.shard, "documents": r.documents, "starts": starts.tobytes(),
+                                     "columns": known[columns].tobytes(), "counts": counts.tobytes()}])
+
+    return local.drop("words", "word_count").join(numbers, "shard", "left").mapInPandas(number_columns, shard)
+
+
+def column_numbers(dictionaries: DataFrame, slots: int) -> DataFrame:
+    """``(shard, numbers)``: packed 64-bit numbers of each shard's words, in their order.
+
+    Words are dealt into ``slots`` by their hash.  A slot numbers its distinct
+    words in sorted order, so a task that runs again gives the same numbers.
+    The slots take turns, which leaves few gaps.
+    """
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, joined in zip(batch["shard"], batch["words"], strict=True):
+                words = joined.split()
+                edges = [bisect_left(words, -(-(s << 32) // slots), key=crc32) for s in range(slots)] + [len(words)]
+                rows = [(shard, s, b" ".join(words[edges[s]:edges[s + 1]])) for s in range(slots) if edges[s] < edges[s + 1]]
+                yield pd.DataFrame(rows, columns=["shard", "slot", "words"])
+
+    def number(group: pd.DataFrame) -> pd.DataFrame:
+        known = sorted(set().union(*(words.split() for words in group["words"])))
+        places = dict(zip(known, range(int(group["slot"].iloc[0]), len(known) * slots + slots, slots), strict=False))
+        packed = [np.array([places[w] for w in words.split()], "<i8").tobytes() for words in group["words"]]
+        return pd.DataFrame({"shard": group["shard"], "slot": group["slot"], "numbers": packed})
+
+    dealt = dictionaries.mapInPandas(deal, "shard long, slot long, words binary")
+    numbered = dealt.groupBy("slot").applyInPandas(number, "shard long, slot long, numbers binary")
+    return numbered.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("slot", "numbers")))["numbers"].alias("numbers"))
 
 
 def word_totals(matrix: DataFrame) -> DataFrame:
