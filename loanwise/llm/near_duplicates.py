@@ -23,49 +23,66 @@ from loanwise.llm.shingles import mix, shingle_hashes, text_batches
 from loanwise.llm.storage import stored
 
 SIMILARITY = 0.8
-SKETCHES, SKETCH_RUNS = 16, 3
-SIGNATURE_WORDS = 8
+# (sketches, runs in a sketch, fewest and most runs of the texts that get them).  Long
+# texts that only share a passage seldom share a sketch of five runs; short texts may
+# have fewer runs than that.  Texts similar enough to link have one of the kinds in common.
+SKETCH_KINDS = ((16, 3, 1, 20), (24, 5, 16, 2**62))
+# A sketch first looks at about so many of a text's smallest runs.
+LOOKED_AT = 14
+SIGNATURE_WORDS = 16
 # Texts of one sketch are paired in blocks of about this many.
 BLOCK_TEXTS = 8000
 
 
-def order_sketches(runs: np.ndarray, owner: np.ndarray, sketches: int = SKETCHES,
-                   kept: int = SKETCH_RUNS) -> np.ndarray:
-    """One row of sketch hashes for each text that ``owner`` names, in order."""
-    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-    counts = np.diff(np.append(starts, len(runs)))
-    text = np.repeat(np.arange(len(starts)), counts)
-    order = np.lexsort((runs, text))
-    first = np.append(True, (runs[order][1:] != runs[order][:-1]) | (text[order][1:] != text[order][:-1]))
+def _starts(owner: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+
+
+def occurrence_labelled(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The runs hashed with their number among equal runs of the same text."""
+    order = np.lexsort((runs, owner))
+    first = np.append(True, (runs[order][1:] != runs[order][:-1]) | (owner[order][1:] != owner[order][:-1]))
     place = np.arange(len(runs))
     occurrence = np.empty(len(runs), dtype=np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(first, place, 0))
-    labelled = mix(runs + occurrence * np.uint64(0xD1342543DE82EF95))
+    return mix(runs + occurrence * np.uint64(0xD1342543DE82EF95))
+
+
+def order_sketches(labelled: np.ndarray, owner: np.ndarray, sketches: int, kept: int) -> np.ndarray:
+    """One row of sketch hashes for each text that ``owner`` names, in order."""
+    starts = _starts(owner)
+    counts = np.diff(np.append(starts, len(labelled)))
+    text = np.repeat(np.arange(len(starts)), counts)
     found = np.zeros((len(starts), sketches), dtype=np.uint64)
-    largest = np.uint64(2**64 - 1)
+    low = np.minimum(LOOKED_AT / counts, 1) * (2**64 - 2048)
+    low = np.repeat(np.where(counts <= LOOKED_AT, np.uint64(2**64 - 1), low.astype(np.uint64)), counts)
+    wanted = np.minimum(counts, kept)
     for s in range(sketches):
-        rank = mix(labelled ^ mix(np.full(1, s + 1, dtype=np.uint64)))
-        chosen = np.zeros((len(starts), kept), dtype=np.int64)
-        for i in range(kept):
-            least = np.repeat(np.minimum.reduceat(rank, starts), counts)
-            at = np.flatnonzero(rank == least)
-            chosen[:, i] = at[np.searchsorted(text[at], np.arange(len(starts)))]
-            rank[chosen[:, i]] = largest
-        chosen.sort(axis=1)
-        found[:, s] = np.uint64(s)
+        rank = mix(labelled ^ mix(np.full(1, (s + 1) * 64 + kept, dtype=np.uint64)))
+        near = rank <= low
+        short = np.add.reduceat(near, starts, dtype=np.int64) < wanted
+        if short.any():
+            near |= np.repeat(short, counts)
+        near = np.flatnonzero(near)
+        near = near[np.lexsort((rank[near], text[near]))]
+        chosen = near[np.arange(len(near)) - np.searchsorted(text[near], text[near]) < kept]
+        chosen.sort()
+        place = np.arange(len(chosen)) - np.searchsorted(text[chosen], text[chosen])
+        found[:, s] = np.uint64(s * 64 + kept)
         for i in range(kept):
-            found[:, s] = mix(found[:, s] * np.uint64(31) + labelled[chosen[:, i]])
+            at = chosen[place == i]
+            found[text[at], s] = mix(found[text[at], s] * np.uint64(31) + labelled[at])
     return found
 
 
-def run_signatures(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
+def run_signatures(labelled: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """One row of ``SIGNATURE_WORDS`` integers for each text that ``owner`` names, in order.
 
-    Every run flips one bit of its text's row, so the rows of two texts differ
-    in at most as many bits as there are runs that only one of them has.
+    Every labelled run flips one bit of its text's row, so the rows of two texts
+    differ in at most as many bits as there are runs that only one of them has.
     """
-    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-    word, bit = (runs >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS), np.uint64(1) << (runs & np.uint64(63))
+    starts = _starts(owner)
+    word, bit = (labelled >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS), np.uint64(1) << (labelled & np.uint64(63))
     return np.column_stack([
         np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), starts) for w in range(SIGNATURE_WORDS)])
 
@@ -114,14 +131,21 @@ def document_sketches(documents: DataFrame) -> DataFrame:
                 runs, owner = shingle_hashes(texts[low:high])
                 rows: list = [None] * (high - low)
                 signatures: list = [None] * (high - low)
+                sizes = np.bincount(owner, minlength=high - low)
                 if len(runs):
-                    sketches, bits = (f(runs, owner).view(np.int64) for f in (order_sketches, run_signatures))
-                    for i, at in enumerate(np.unique(owner)):
-                        rows[at], signatures[at] = sketches[i], bits[i]
+                    runs = occurrence_labelled(runs, owner)
+                    for at, bits in zip(np.unique(owner), run_signatures(runs, owner).view(np.int64), strict=True):
+                        rows[at], signatures[at] = [], bits
+                for sketches, kept, fewest, most in SKETCH_KINDS:
+                    own = (sizes[owner] >= fewest) & (sizes[owner] <= most)
+                    if own.any():
+                        found = order_sketches(runs[own], owner[own], sketches, kept).view(np.int64)
+                        for at, sketch in zip(np.unique(owner[own]), found, strict=True):
+                            rows[at].extend(sketch.tolist())
                 digest = [hashlib.md5(" ".join(t.lower().split()).encode("utf-8", "replace")).digest()
                           for t in texts[low:high]]
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high], "digest": digest,
-                                    "runs": np.bincount(owner, minlength=high - low), "sketches": rows,
+                                    "runs": sizes, "sketches": rows,
                                     "signature": signatures})
 
     return documents.select("id", "text").mapInPandas(
@@ -129,7 +153,7 @@ def document_sketches(documents: DataFrame) -> DataFrame:
 
 
 def first_pairs(shared: DataFrame) -> DataFrame:
-    """``(a, b)``: each text with the hub of each of its sketches, and with its neighbour there.
+    """``(a, b)``: the hub of each of a text's sketches, and its neighbour there, with the text.
 
     The hub is the text whose own sketches have the most texts.  Among edited
     copies that is the original: each edit takes a copy out of some of the
@@ -141,7 +165,7 @@ def first_pairs(shared: DataFrame) -> DataFrame:
     return (
         shared.withColumn("near", neighbour).join(hubs, "sketch")
         .select(F.col("id").alias("b"), F.explode(F.array("hub", "near")).alias("a"))
-        .filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .filter("a <> b").distinct()
     )
 
 
@@ -174,7 +198,11 @@ def open_pairs(shared: DataFrame, classes: DataFrame, signatures: DataFrame, lea
 
 
 def similar_pairs(named: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose texts align to a similarity of ``least``."""
+    """Those of ``pairs (a, b)`` whose texts align to a similarity of ``least``.
+
+    A text ``a`` may have very many partners.  It is joined last, so it isn't
+    copied for each of them before the shuffle.
+    """
     pairs = stored(pairs, "candidates")
     asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
 
@@ -188,8 +216,8 @@ def similar_pairs(named: DataFrame, pairs: DataFrame, least: float) -> DataFrame
 
     compared = stored(named.join(asked, "id").select("id", "text"), "compared-texts")
     return stored(
-        pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .mapInPandas(align, "a long, b long"), "similar-pairs")
 
 
