@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from loanwise.llm.storage import stored
 
 # About this many characters of text make a shard of the matrix.
-SHARD_CHARS = 8_000_000
+SHARD_CHARS = 4_000_000
 # About so many words of the shards' dictionaries are numbered together.
-SLOT_WORDS = 1_000_000
+SLOT_WORDS = 500_000
 FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS = 50, 65, 5
 SYMBOL = np.zeros(256, dtype=bool)
