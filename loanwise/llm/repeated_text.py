@@ -10,6 +10,9 @@ document would move many times the text, so the work is dealt out by content:
    their suffixes are sorted.  Equal windows lie together there, and all but
    those of the smallest document id are repeats.
 3. The repeats go back to their documents, which lose the bytes they cover.
+
+Texts that are copies as a whole, and equal runs, are told by comparing them;
+the suffix sort decides the runs that overlap in part.
 """
 
 from __future__ import annotations
@@ -29,9 +32,9 @@ from loanwise.llm.suffix_sort import sort_suffixes, words_at
 LENGTH = 50
 KEY_BYTES = 16
 # About this much text is keyed to one task.
-SLICE_BYTES = 32_000_000
-# Windows sorted together, in whole keys.
-SORTED_WINDOWS = 1_000_000
+SLICE_BYTES = 12_000_000
+# Windows keyed at a time, and windows sorted together, in whole keys.
+KEYED_WINDOWS, SORTED_WINDOWS = 1_000_000, 500_000
 LAST_ID = 2**63 - 1
 CUT = T.StructType([
     T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
@@ -56,17 +59,21 @@ def key_runs(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     data = np.frombuffer(b"".join(raw), np.uint8)
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    ends = np.cumsum([len(r) for r in raw])
-    keys = window_keys(data)
-    owner = np.repeat(np.arange(len(raw)), [len(r) for r in raw])[:len(keys)]
-    inside = np.arange(len(keys)) + LENGTH <= ends[owner]
+    sizes = np.array([len(r) for r in raw])
+    ends = np.cumsum(sizes)
+    keys = np.concatenate([window_keys(data[at:at + KEYED_WINDOWS + LENGTH - 1])
+                           for at in range(0, len(data) - LENGTH + 1, KEYED_WINDOWS)])
+    owner = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)[:len(keys)]
+    # The last places of a text start no whole window.
+    last = np.maximum(ends[:, None] - np.arange(1, LENGTH), (ends - sizes)[:, None])[sizes > 0]
+    inside = np.ones(len(keys), dtype=bool)
+    inside[last[last < len(keys)]] = False
     change = np.flatnonzero((keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])) + 1
     first = np.append(0, change)
     count = np.diff(np.append(first, len(keys)))
     kept = inside[first]
     first, count = first[kept], count[kept]
-    starts = ends - [len(r) for r in raw]
-    return owner[first], first - starts[owner[first]], count, keys[first]
+    return owner[first], first - (ends - sizes)[owner[first]], count, keys[first]
 
 
 def _encoded(texts: pd.Series) -> Iterator[tuple[int, int, list[bytes]]]:
