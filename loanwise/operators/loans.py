@@ -9,6 +9,7 @@ one row per matching source row and one NULL row when nothing matches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,10 +160,13 @@ def delinquency_snapshot(base: DataFrame, snapshots: DataFrame, as_of: str | dt.
     return joined.withColumn("is_late", positive_flag("days_since_due")).select("loan_id", *SNAPSHOT_COLUMNS)
 
 
+def store_responses(bureau_responses: DataFrame, store: str = BUREAU_STORE) -> DataFrame:
+    return bureau_responses.where(F.col("store_id").startswith(store) & text_is("store_id", store))
+
+
 def bureau_picks(bureau_responses: DataFrame, store: str = BUREAU_STORE) -> DataFrame:
     """Per applicant, the highest-id response from ``store`` (its score may be NULL)."""
-    in_store = bureau_responses.where(F.col("store_id").startswith(store) & text_is("store_id", store))
-    return pick_highest(in_store, "applicant_id", "response_id", ("risk_score",))
+    return pick_highest(store_responses(bureau_responses, store), "applicant_id", "response_id", ("risk_score",))
 
 
 def latest_bureau_scores(base: DataFrame, bureau_responses: DataFrame) -> DataFrame:
@@ -180,14 +184,15 @@ def loan_emails(base: DataFrame) -> DataFrame:
     return exploded.withColumn("email_domain", email_domain("email_address"))
 
 
-def inquiry_rows(inquiries: DataFrame, service: int = INQUIRY_SERVICE) -> DataFrame:
-    """Inquiries of ``service`` keyed by the requested ssn (trailing spaces removed)."""
+def inquiry_rows(inquiries: DataFrame, service: int = INQUIRY_SERVICE, more: Sequence[str] = ()) -> DataFrame:
+    """Inquiries of ``service`` keyed by the requested ssn (trailing spaces removed), with ``more`` columns."""
     return (
         inquiries.where(F.col("service_id") == service)
         .select(
             F.rtrim(json_scalar("request_json", INQUIRY_SSN_PATH)).alias("ssn_key"),
             "inquiry_id",
             strip_placeholder("response_detail").alias("inquiry_response"),
+            *more,
         )
         .where(F.col("ssn_key").isNotNull())
     )

@@ -26,7 +26,7 @@ from loanwise.functions.text import email_domain, normalize_ssn
 from loanwise.operators.customers import address_picks, bank_picks, employment_picks
 from loanwise.operators.joins import band_join, left_join_hot_keys
 from loanwise.operators.loans import (
-    LEAD_BAND, bureau_picks, eligible_loans, fatal_counts, first_payment_rows, inquiry_rows,
+    LEAD_BAND, SNAPSHOT_COLUMNS, bureau_picks, eligible_loans, fatal_counts, first_payment_rows, inquiry_rows,
     lead_rows, snapshot_rows,
 )
 
@@ -95,24 +95,19 @@ def _customer_stage(df: DataFrame, custs: DataFrame, t: dict[str, DataFrame]) ->
     return _with_customer(df, customer_lookup(custs, t))
 
 
-def loan_features(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataFrame:
-    """Every combination of a base loan's e-mail, lead, first-payment, snapshot and inquiry rows.
-
-    Each fan-out source contributes one NULL row when nothing matches, so a
-    loan's row count is the product of its per-source counts.
-    """
-    t = tables
+def _feature_rows(t: dict[str, DataFrame], snapshots: DataFrame | None) -> DataFrame:
+    """Every combination of a loan's fan-out rows; without ``snapshots`` their columns are missing."""
     df = _applicant_stage(t)
     custs = t["customers"].select("customer_id", "pay_frequency", "dob", "emails", F.lit(True).alias("_has_customer"))
     df = _customer_stage(df, custs, t)
     df = df.join(fatal_counts(t["payments"]), "loan_id", "left")
     df = df.join(first_payment_rows(t["payments"]).drop("payment_id"), "loan_id", "left")
-    df = df.join(snapshot_rows(t["snapshots"], as_of), "customer_id", "left")
+    if snapshots is not None:
+        df = df.join(snapshots, "customer_id", "left")
     df = band_join(df, lead_rows(t["leads"]), "applicant_id", "funding_date", "lead_date", *LEAD_BAND,
                    left_keys=t["loans"])
     df = df.withColumns({
         "is_fatal": positive_flag("fatal_returns"),
-        "is_late": positive_flag("days_since_due"),
         "pti": payment_to_income("scheduled_payment", "salary", "pay_frequency"),
         "customer_age": year_span("dob", "funding_date"),
         "ssn_key": F.rtrim("ssn"),
@@ -120,8 +115,28 @@ def loan_features(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataFra
     ssn_keys = t["applicants"].select(F.rtrim(normalize_ssn("ssn")).alias("ssn_key"))
     df = left_join_hot_keys(df, inquiry_rows(t["inquiries"]).drop("inquiry_id"), "ssn_key", ssn_keys)
     df = df.withColumn("email_address", F.explode_outer("emails"))
-    df = df.withColumn("email_domain", email_domain("email_address"))
-    return df.select(*FEATURE_COLUMNS)
+    return df.withColumn("email_domain", email_domain("email_address"))
+
+
+def loan_features(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataFrame:
+    """Every combination of a base loan's e-mail, lead, first-payment, snapshot and inquiry rows.
+
+    Each fan-out source contributes one NULL row when nothing matches, so a
+    loan's row count is the product of its per-source counts.
+    """
+    rows = _feature_rows(tables, snapshot_rows(tables["snapshots"], as_of))
+    return rows.withColumn("is_late", positive_flag("days_since_due")).select(*FEATURE_COLUMNS)
+
+
+def undated_features(tables: dict[str, DataFrame]) -> DataFrame:
+    """The feature table without the snapshot columns, the only ones that depend on a date."""
+    return _feature_rows(tables, None).select(*[c for c in FEATURE_COLUMNS if c not in SNAPSHOT_COLUMNS])
+
+
+def features_of_day(undated: DataFrame, snapshots: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """``loan_features`` of ``as_of``, from ``undated_features`` and the snapshots table."""
+    rows = undated.join(snapshot_rows(snapshots, as_of), "customer_id", "left")
+    return rows.withColumn("is_late", positive_flag("days_since_due")).select(*FEATURE_COLUMNS)
 
 
 def _count_or_one(c) -> F.Column:

@@ -12,13 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanwise.operators import customers as cu
+from loanwise.operators import delinquency as de
 from loanwise.operators import fit as fi
+from loanwise.operators import history as hi
+from loanwise.operators import links as li
 from loanwise.operators import loans as lo
 from loanwise.operators import metrics as me
 from loanwise.operators import monitoring as mo
 from loanwise.operators import preprocess as pp
 from loanwise.operators import scoring as sc
 from loanwise.operators import trees as tr
+from loanwise.plans import backfill as bf
 from loanwise.plans import features as fe
 from loanwise.plans import requests as rq
 from loanwise.plans import training as tn
@@ -143,6 +147,29 @@ def loan_features_job(spark: SparkSession, location: str, as_of: str = AS_OF, ou
     return spark.read.schema(features.schema).parquet(path)
 
 
+def backfill_loan_features_job(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store the feature table of every day that has snapshots the night before; one summary row per day."""
+    return bf.backfill_loan_features(_tables(spark, location, *FEATURE_TABLES), output or run_folder(spark, "backfill"))
+
+
+def loan_history_at_funding_job(spark: SparkSession, location: str) -> DataFrame:
+    base, t = _base(spark, location, "bureau_responses", "inquiries")
+    return hi.loan_history_at_funding(base, t["loans"], t["bureau_responses"], t["inquiries"])
+
+
+def linked_applicants_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location, "applicants", "loans", "customers")
+    return li.linked_applicants(t["applicants"], t["loans"], t["customers"])
+
+
+def delinquency_spells_job(spark: SparkSession, location: str) -> DataFrame:
+    return de.delinquency_spells(_tables(spark, location, "snapshots")["snapshots"])
+
+
+def delinquency_roll_rates_job(spark: SparkSession, location: str) -> DataFrame:
+    return de.delinquency_roll_rates(_tables(spark, location, "snapshots")["snapshots"])
+
+
 def loan_row_multiplicity_job(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     t = _tables(spark, location, "loans", "applicants", "customers", "leads", "payments", "snapshots", "inquiries")
     return fe.loan_row_multiplicity(t, as_of)
@@ -241,6 +268,14 @@ def train_fpd_model_job(spark: SparkSession, location: str) -> DataFrame:
     return tn.train_fpd_model(train, run_folder(spark, "train_fpd_model"))
 
 
+def backtest_fpd_model_job(spark: SparkSession, location: str) -> DataFrame:
+    """Train before each month on the outcomes known by then, and test on the month's loans."""
+    shared_dir(spark)
+    funded = _tables(spark, location, "loans")["loans"].select("loan_id", "funding_date")
+    rows = loan_training_rows_job(spark, location).join(funded, "loan_id")
+    return tn.backtest_fpd_model(rows, run_folder(spark, "backtest_fpd_model"))
+
+
 def _model_folder(spark: SparkSession, location: str, artifacts: str | None) -> str:
     """The folder ``artifacts`` of a saved model; without one, a model is trained and saved first."""
     if artifacts is None:

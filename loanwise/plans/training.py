@@ -11,15 +11,19 @@ checkpoint instead of recomputing the whole feature plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanwise.operators import fit as fi
 from loanwise.operators import preprocess as pp
 from loanwise.operators.gbt import export_nodes, fit_gbt
+from loanwise.operators.history import OUTCOME_DAYS
 from loanwise.operators.metrics import roc_auc
 from loanwise.operators.trees import TreeModel, score_tree_ensemble
 from loanwise.plans.features import MODEL_FEATURES
@@ -122,6 +126,46 @@ def fit_gbt_model(training_rows: DataFrame, folder: str, label: str = "is_fpd")
     return nodes, nodes.to_frame(rows.sparkSession)
 
 
+def backtest_fpd_model(training_rows: DataFrame, folder: str, label: str = "is_fpd", first_months: int = 3,
+                       at_once: int = 4) -> DataFrame:
+    """How a model trained on what was known before each month ranks the loans of that month.
+
+    ``training_rows`` also has ``funding_date``.  A month's training rows were
+    funded more than ``OUTCOME_DAYS`` before it starts, since outcomes are
+    known only then.  The earliest ``first_months`` months are not tested.
+    ``test_auc`` is NULL where the training or the test rows lack a class.
+    ``at_once`` months are fitted at the same time, because each fit is a long
+    chain of small jobs.
+    """
+    rows = training_rows.checkpoint()
+    spark = rows.sparkSession
+    days = rows.groupBy(F.col("funding_date").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")).collect()
+    months = sorted({r["day"].replace(day=1) for r in days})[first_months:]
+
+    def test(month: dt.date) -> tuple:
+        cut = month - dt.timedelta(days=OUTCOME_DAYS)
+        end = (month + dt.timedelta(days=31)).replace(day=1)
+        train = [r for r in days if r["day"] < cut]
+        tested = [r for r in days if month <= r["day"] < end]
+        counts = [(sum(r["n"] for r in part), sum(r["pos"] for r in part)) for part in (train, tested)]
+        auc = None
+        if all(0 < positives < n for n, positives in counts):
+            own = os.path.join(folder, f"test_month={month}")
+            funded = F.col("funding_date").cast("date")
+            fit_gbt_model(rows.where(funded < F.lit(cut)), own, label)
+            artifacts, model = load_artifacts(spark, own)
+            test_x = pp.preprocess_features(rows.where((funded >= F.lit(month)) & (funded < F.lit(end))), artifacts,
+                                            ("loan_id", label))
+            auc = roc_auc(score_tree_ensemble(test_x, model, keep=("loan_id", label)), label, "p1").first()["auc"]
+        return month, counts[0][0], *counts[1], auc
+
+    with ThreadPoolExecutor(at_once) as pool:
+        found = list(pool.map(inheritable_thread_target(spark)(test), months))
+    return spark.createDataFrame(
+        found, "test_month date, train_rows bigint, test_rows bigint, test_positives bigint, test_auc double")
+
+
 def score_saved(rows: DataFrame, folder: str, output: str) -> DataFrame:
     """Load the artifacts saved in ``folder`` once, score ``rows`` and write the scored table.
 
