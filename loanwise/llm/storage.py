@@ -1,20 +1,5 @@
 """Intermediate tables on the cluster's shared storage."""
 
-from __future__ import annotations
+from loanwise.session import stored
 
-from pyspark.sql import DataFrame
-
-from loanwise.session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the session's shared folder and read it back.
-
-    This cuts the lineage: later passes, and tasks repeated after an executor
-    is lost, read the files instead of computing the rows again, and read
-    only the columns they use.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
