@@ -30,6 +30,8 @@ SKETCH_KINDS = ((16, 3, 1, 20), (24, 5, 16, 2**62))
 # A sketch first looks at about so many of a text's smallest runs.
 LOOKED_AT = 14
 SIGNATURE_WORDS = 16
+# Up to so many ids of texts to compare are broadcast, so that only those texts are shuffled.
+BROADCAST_IDS = 1_000_000
 # Texts of one sketch are paired in blocks of about this many.
 BLOCK_TEXTS = 8000
 
@@ -205,6 +207,8 @@ def similar_pairs(named: DataFrame, pairs: DataFrame, least: float) -> DataFrame
     """
     pairs = stored(pairs, "candidates")
     asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    if asked.count() <= BROADCAST_IDS:
+        asked = F.broadcast(asked)
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
