@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -17,6 +18,8 @@ CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td
 # Any other start tag ends an open head, whose end tag may be left out.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 
+SENTENCE_END = re.compile(r"[.!?…](?:\s|$)")
+
 # Words in class, id and role, by the kind of block they tend to name.
 NAMES = {
     "article": "article body content entry main post story text",
@@ -58,6 +61,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("#page", -1)]
         self.open = [0]
+        self.open_tags = Counter()
         self.pieces: list[str] = []
         self.links = self.linked = self.unseen = 0
         # "<![if ...]>" isn't HTML; without the bracket it is read as a comment.
@@ -70,7 +74,7 @@ class PageTree(HTMLParser):
         if text:
             words = text.count(" ") + 1
             features = ["text", f"words:{min(words.bit_length(), 6)}",
-                        f"sentences:{min(len(re.findall(r'[.!?…](?:\\s|$)', text)), 3)}",
+                        f"sentences:{min(len(SENTENCE_END.findall(text)), 3)}",
                         f"linked:{min(3, 4 * self.linked // len(text))}"]
             parent = self.nodes[self.open[-1]]
             features.append(f"in:{parent.tag}")
@@ -78,11 +82,14 @@ class PageTree(HTMLParser):
         self.pieces, self.linked = [], 0
 
     def close_down_to(self, tags: set[str], barrier: set[str]) -> None:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.nodes[self.open[depth]].tag
             if tag in tags:
                 if any(self.nodes[n].tag in UNSEEN for n in self.open[depth:]):
                     self.unseen -= sum(self.nodes[n].tag in UNSEEN for n in self.open[depth:])
+                self.open_tags.subtract(self.nodes[n].tag for n in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in barrier:
@@ -115,6 +122,7 @@ class PageTree(HTMLParser):
         features = [f"tag:{tag}", *sorted({f"named:{kind}" for w in words for kind in KIND_OF.get(w, ())})]
         self.nodes.append(Node(tag, self.open[-1], features, marked="data-article" in found))
         self.open.append(len(self.nodes) - 1)
+        self.open_tags[tag] += 1
         self.unseen += tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:

@@ -121,7 +121,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -
     ``labels`` has ``(doc_id, quality)``; rows with a null are left out.  The
     sample takes the smallest hashes of the ids, so reruns agree.  Only its
     ids, a bounded number, are broadcast, and only its texts reach the
-    driver.  The bias is then set back to the labels' true shares.
+    driver.  The bias is then set back to the labels' true shares.  Where no
+    document has label 0, or none has label 1, there is nothing to tell apart
+    and every text scores 0.5.
     """
     usable = labels.select("doc_id", "quality").dropna().filter("quality IN (0, 1)")
     order = [F.xxhash64("doc_id"), "doc_id"]
@@ -132,13 +134,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -
         .toPandas().sort_values("doc_id", kind="stable")
     )
     network = ByteNetwork()
-    if len(sample):
+    if sample["quality"].nunique() < 2:
+        network.weights["output"][:] = 0
+    else:
         target = sample["quality"].to_numpy(np.float32)
         network.fit(sample["text"].tolist(), target)
         shares = usable.groupBy("quality").count().toPandas().set_index("quality")["count"]
         taken = sample["quality"].value_counts()
-        if len(taken) == 2:
-            network.weights["bias"] += np.float32(np.log(shares[1] / shares[0]) - np.log(taken[1] / taken[0]))
+        network.weights["bias"] += np.float32(np.log(shares[1] / shares[0]) - np.log(taken[1] / taken[0]))
     return network
 
 
@@ -154,7 +157,7 @@ def quality_score(text: Column, network: ByteNetwork) -> Column:
 
 
 def keep_quality(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns."""
+    """The documents that score at least ``least``, with all their columns; all of them without labels."""
     network = fit_quality(documents, labels)
     return documents.filter(quality_score(F.col("text"), network) >= least)
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -183,6 +184,17 @@ def test_text_after_an_unclosed_head_is_seen(start):
     assert [n.text for n in tree.nodes if n.tag == "#text"] == ["First words", "More"]
 
 
+def test_sentences_are_counted():
+    nodes = PageTree("<p>One. Two! Three? Four.</p><p>No end</p><p>v1.2 is out.</p>").nodes
+    assert [f for n in nodes for f in n.features if f.startswith("sentences")] == ["sentences:3", "sentences:0", "sentences:1"]
+
+
+def test_deeply_nested_pages_take_little_time():
+    start = time.process_time()
+    nodes = PageTree("<div>" * 100_000 + "<p>Deep words<p>More").nodes
+    assert len(nodes) == 100_005 and time.process_time() - start < 20
+
+
 def test_pages_keep_every_row(spark):
     html = ('<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>One  two.<br>Three <b>four.<p>Short.</article>'
             '<script>var t="</p>";</script><footer>&copy; us</footer>')
@@ -205,5 +217,6 @@ def test_quality_is_learned_from_labels(spark):
     held_out = [(r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores if r.doc_id is not None and 200 <= r.doc_id < 400]
     assert np.mean(held_out) > 0.97
     assert keep_quality(documents, labels).columns == documents.columns
-    assert keep_quality(documents, labels.limit(0)).count() >= 0
+    for one_sided in (labels.limit(0), labels.filter("quality = 1")):
+        assert keep_quality(documents, one_sided).count() == documents.count()
     assert ((0 <= ByteNetwork().score(["", "a" * 5000])) & (ByteNetwork().score(["", "a" * 5000]) <= 1)).all()
