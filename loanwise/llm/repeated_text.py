@@ -32,7 +32,7 @@ from loanwise.llm.suffix_sort import sort_suffixes, words_at
 LENGTH = 50
 KEY_BYTES = 16
 # About this much text is keyed to one task.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 20_000_000
 # Windows keyed at a time, and windows sorted together, in whole keys.
 KEYED_WINDOWS, SORTED_WINDOWS = 1_000_000, 500_000
 LAST_ID = 2**63 - 1
