@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanwise.operators.attribution import effect_list
 from loanwise.operators.preprocess import Artifacts, encoded, encoded_name, input_columns
 from loanwise.operators.trees import EXPRESSION_NODE_LIMIT, TreeModel, list_margins, margin, probability_columns
 from loanwise.plans.features import MODEL_FEATURES
@@ -112,3 +113,27 @@ def explain_scores(model_inputs: DataFrame, artifacts: Artifacts, model: TreeMod
         "loan_id", F.col("_p")[0].alias("p1"),
         F.sort_array(F.filter(effects, lambda e: e["effect"] > 0), asc=False).alias("_listed"))
     return listed.select("loan_id", "p1", F.col("_listed.input").alias("reasons"), F.col("_listed.effect").alias("effects"))
+
+
+def risk_drivers_by_month(model_inputs: DataFrame, artifacts: Artifacts, model: TreeModel) -> DataFrame:
+    """Per funding month and model input: how far the input moves the margin of the month's loans on average.
+
+    ``model_inputs`` also has ``funding_date``.  Effects are Shapley values
+    against a loan whose inputs are all missing, so a month's effects add up
+    to its mean margin minus that loan's.
+    """
+    x = encoded_inputs(input_columns(), artifacts)
+    nothing = encoded_inputs({c: F.lit(None) for c in MODEL_FEATURES}, artifacts)
+    reference = model_inputs.sparkSession.range(1).select(*[c.cast("double").alias(n) for n, c in nothing.items()]).first()
+    rows = model_inputs.select(F.trunc("funding_date", "month").alias("month"), *[c.alias(n) for n, c in x.items()])
+    inputs = {n: F.col(n) for n in x}
+    scored = rows.select("month", margin(model, inputs).alias("margin"),
+                         effect_list(model, inputs, reference.asDict()).alias("effects"))
+    used = {f: i for i, f in enumerate(model.features)}
+    means = [F.avg(F.col("effects")[used[n]]) if n in used else F.lit(0.0) for n in map(encoded_name, MODEL_FEATURES)]
+    months = scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("loans"), F.avg("margin").alias("mean_margin"),
+        F.array(*[F.struct(F.lit(c).alias("feature"), m.alias("mean_effect")) for c, m in zip(MODEL_FEATURES, means, strict=True)])
+        .alias("drivers"))
+    return months.select("month", "loans", "mean_margin", F.explode("drivers").alias("d")).select(
+        "month", "d.feature", "loans", "mean_margin", "d.mean_effect")

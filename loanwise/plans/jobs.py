@@ -18,10 +18,12 @@ from loanwise.operators import history as hi
 from loanwise.operators import links as li
 from loanwise.operators import loans as lo
 from loanwise.operators import metrics as me
+from loanwise.operators import misspellings as ms
 from loanwise.operators import monitoring as mo
 from loanwise.operators import preprocess as pp
 from loanwise.operators import scoring as sc
 from loanwise.operators import trees as tr
+from loanwise.operators import vintages as vi
 from loanwise.plans import backfill as bf
 from loanwise.plans import features as fe
 from loanwise.plans import requests as rq
@@ -129,6 +131,11 @@ def canonical_bank_names_job(spark: SparkSession, location: str) -> DataFrame:
     return cu.canonical_bank_names(_tables(spark, location, "bank_accounts")["bank_accounts"])
 
 
+def misspelt_bank_names_job(spark: SparkSession, location: str) -> DataFrame:
+    """Bank names one slip away from a more common one, which they probably mean."""
+    return ms.misspelt_names(canonical_bank_names_job(spark, location), "canonical_name").withColumnRenamed("name", "bank_name")
+
+
 FEATURE_TABLES = (
     "loans", "applicants", "customers", "employments", "addresses", "bank_accounts", "leads",
     "payments", "snapshots", "bureau_responses", "inquiries",
@@ -308,6 +315,13 @@ def explain_scores_job(spark: SparkSession, location: str, artifacts: str | None
     return sc.explain_scores(loan_model_inputs_job(spark, location), *saved)
 
 
+def risk_drivers_by_month_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
+    """How much each model input raises or lowers the predicted risk of a month's loans under a saved model."""
+    saved = load_artifacts(spark, _model_folder(spark, location, artifacts))
+    funded = _tables(spark, location, "loans")["loans"].select("loan_id", "funding_date")
+    return sc.risk_drivers_by_month(loan_model_inputs_job(spark, location).join(funded, "loan_id"), *saved)
+
+
 def feature_stability_job(spark: SparkSession, location: str) -> DataFrame:
     """How far each model input of loans without an outcome has drifted from the training loans."""
     shared_dir(spark)
@@ -350,6 +364,12 @@ def fpd_rate_by_funding_week_job(spark: SparkSession, location: str) -> DataFram
     return mo.fpd_rate_by_funding_week(_labelled_base(spark, location)[0])
 
 
+def repayment_vintages_job(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    """What share of each funding month's loans has missed a payment, period by period."""
+    base, t = _labelled_base(spark, location, "payments")
+    return vi.repayment_vintages(base, t["payments"], as_of)
+
+
 def vendor_score_power_job(spark: SparkSession, location: str) -> DataFrame:
     base, t = _labelled_base(spark, location, "leads", "bureau_responses")
     shared_dir(spark)
