@@ -51,6 +51,18 @@ def totals_as_of(asked: DataFrame, events: DataFrame, inclusive: bool, sums: tup
         "id", *[F.coalesce(c, F.lit(0)).alias(c) for c in sums], *highest)
 
 
+def _asked(base: DataFrame, key: Column | str) -> DataFrame:
+    return base.select(F.col("loan_id").alias("id"), (F.col(key) if isinstance(key, str) else key).alias("key"),
+                       F.col("funding_date").alias("at"))
+
+
+def bureau_at_funding(base: DataFrame, bureau_responses: DataFrame) -> DataFrame:
+    """``(id, response)``: the applicant's latest bureau response by the time each loan was funded."""
+    responses = store_responses(bureau_responses).select(
+        F.col("applicant_id").alias("key"), F.col("created_at").alias("at"), F.struct("response_id", "risk_score").alias("response"))
+    return totals_as_of(_asked(base, "applicant_id"), responses, True, highest=("response",))
+
+
 def loan_history_at_funding(base: DataFrame, loans: DataFrame, bureau_responses: DataFrame, inquiries: DataFrame) -> DataFrame:
     """What was known about each base loan's borrower when it was funded.
 
@@ -59,13 +71,7 @@ def loan_history_at_funding(base: DataFrame, loans: DataFrame, bureau_responses:
     defaulted on their first payment.
     """
 
-    def asked(key: Column | str) -> DataFrame:
-        return base.select(F.col("loan_id").alias("id"), (F.col(key) if isinstance(key, str) else key).alias("key"),
-                           F.col("funding_date").alias("at"))
-
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    responses = store_responses(bureau_responses).select(
-        F.col("applicant_id").alias("key"), F.col("created_at").alias("at"), F.struct("response_id", "risk_score").alias("response"))
     calls = inquiry_rows(inquiries, more=("requested_at",)).select(
         F.col("ssn_key").alias("key"), F.col("requested_at").alias("at"), one.alias("inquiries"))
     funded = loans.select(F.col("customer_id").alias("key"), F.col("funding_date").alias("at"),
@@ -74,9 +80,9 @@ def loan_history_at_funding(base: DataFrame, loans: DataFrame, bureau_responses:
         F.col("customer_id").alias("key"), (F.col("funding_date") + F.expr(f"INTERVAL {OUTCOME_DAYS} DAYS")).alias("at"),
         none.alias("earlier_loans"), one.alias("earlier_defaults"))
     return (
-        totals_as_of(asked("applicant_id"), responses, True, highest=("response",))
-        .join(totals_as_of(asked(F.rtrim("ssn")), calls, True, sums=("inquiries",)), "id")
-        .join(totals_as_of(asked("customer_id"), funded.unionByName(known), False, sums=("earlier_loans", "earlier_defaults")), "id")
+        bureau_at_funding(base, bureau_responses)
+        .join(totals_as_of(_asked(base, F.rtrim("ssn")), calls, True, sums=("inquiries",)), "id")
+        .join(totals_as_of(_asked(base, "customer_id"), funded.unionByName(known), False, sums=("earlier_loans", "earlier_defaults")), "id")
         .select(F.col("id").alias("loan_id"), "response.response_id", "response.risk_score",
                 "inquiries", "earlier_loans", "earlier_defaults")
     )

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from loanwise.functions.numbers import nan_to_null
 from loanwise.operators.fit import exact_deciles
+from loanwise.operators.history import bureau_at_funding
 from loanwise.operators.joins import band_join
 from loanwise.operators.loans import LEAD_BAND, bureau_picks, lead_rows
-from loanwise.operators.metrics import roc_auc
+from loanwise.operators.metrics import compare_auc, roc_auc
 from loanwise.plans.features import MODEL_FEATURES, NUMERIC_FEATURES
 
 # (table, reference column, table it refers to).
@@ -59,18 +60,22 @@ def audit_source_links(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     return result
 
 
+def with_latest_lead(base: DataFrame, leads: DataFrame) -> DataFrame:
+    """``(loan_id, applicant_id, is_fpd, lead)``: each loan with its latest matching lead."""
+    loans = base.select("loan_id", "applicant_id", "funding_date", "is_fpd")
+    matched = band_join(loans, lead_rows(leads), "applicant_id", "funding_date", "lead_date", *LEAD_BAND)
+    return matched.groupBy("loan_id").agg(
+        F.first("applicant_id").alias("applicant_id"), F.first("is_fpd").alias("is_fpd"),
+        F.max(F.struct("lead_date", "lead_id", *VENDOR_SCORES[1:])).alias("lead"))
+
+
 def vendor_score_power(base: DataFrame, leads: DataFrame, bureau_responses: DataFrame) -> DataFrame:
     """Per bought-in score: loans covered, and the chance that a defaulted loan scored lower than a repaid one.
 
     A loan has its applicant's latest bureau score and the scores of its
     latest matching lead; a NULL there is not filled from an older lead.
     """
-    labelled = base.where(F.col("is_fpd").isNotNull()).select("loan_id", "applicant_id", "funding_date", "is_fpd")
-    matched = band_join(labelled, lead_rows(leads), "applicant_id", "funding_date", "lead_date", *LEAD_BAND)
-    latest = matched.groupBy("loan_id").agg(
-        F.first("applicant_id").alias("applicant_id"), F.first("is_fpd").alias("is_fpd"),
-        F.max(F.struct("lead_date", "lead_id", *VENDOR_SCORES[1:])).alias("lead"))
-    scored = latest.join(bureau_picks(bureau_responses), "applicant_id", "left").select(
+    scored = with_latest_lead(base.where(F.col("is_fpd").isNotNull()), leads).join(bureau_picks(bureau_responses), "applicant_id", "left").select(
         "is_fpd", "risk_score", *[F.col(f"lead.{c}").alias(c) for c in VENDOR_SCORES[1:]]).checkpoint()
     found = []
     for name in VENDOR_SCORES:
@@ -81,6 +86,29 @@ def vendor_score_power(base: DataFrame, leads: DataFrame, bureau_responses: Data
         found, "vendor_score string, loans bigint, scored_loans bigint, defaults bigint, auc double")
 
 
+def model_versus_vendor_scores(scored: DataFrame, base: DataFrame, leads: DataFrame, bureau_responses: DataFrame) -> DataFrame:
+    """Per bought-in score: whether the model ranks the loans that have it better, beyond chance.
+
+    ``scored`` has ``loan_id`` and ``p1`` of loans that the model was not
+    trained on.  The risk score is the one known when the loan was funded.  A
+    low bought-in score means high risk.
+    """
+    loans = base.join(scored.select("loan_id"), "loan_id", "left_semi")
+    compared = (
+        with_latest_lead(loans, leads).join(scored.select("loan_id", "p1"), "loan_id")
+        .join(bureau_at_funding(loans, bureau_responses).withColumnRenamed("id", "loan_id"), "loan_id")
+        .select("is_fpd", "p1", F.col("response.risk_score").alias("risk_score"),
+                *[F.col(f"lead.{c}").alias(c) for c in VENDOR_SCORES[1:]]).checkpoint()
+    )
+    parts = [
+        compare_auc(compared.withColumn("risk", -F.col(name)), "is_fpd", "p1", "risk").select(
+            F.lit(name).alias("vendor_score"), F.col("rows").alias("loans"), F.col("positives").alias("defaults"),
+            F.col("first_auc").alias("model_auc"), F.col("second_auc").alias("vendor_auc"), "difference", "standard_error",
+            F.col("better").alias("model_better"))
+        for name in VENDOR_SCORES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def feature_stability(inputs: DataFrame, levels: dict[str, tuple[str, ...]], label: str = "is_fpd",
                       least_share: float = 0.0001, limit: float = 0.25) -> DataFrame:
     """Population stability index of each model input between labelled and unlabelled loans.

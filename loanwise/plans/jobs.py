@@ -376,6 +376,14 @@ def vendor_score_power_job(spark: SparkSession, location: str) -> DataFrame:
     return mo.vendor_score_power(base, t["leads"], t["bureau_responses"])
 
 
+def model_versus_vendor_scores_job(spark: SparkSession, location: str, artifacts: str | None = None) -> DataFrame:
+    """Whether a saved model ranks its test loans better than each bought-in score does."""
+    folder = _model_folder(spark, location, artifacts)
+    base, t = _labelled_base(spark, location, "leads", "bureau_responses")
+    scored = tn.test_scores(_checkpointed_training_rows(spark, location)[1], folder)
+    return mo.model_versus_vendor_scores(scored.checkpoint(), base, t["leads"], t["bureau_responses"])
+
+
 def audit_source_links_job(spark: SparkSession, location: str) -> DataFrame:
     names = sorted({name for table, _, parent in mo.SOURCE_LINKS for name in (table, parent)})
     return mo.audit_source_links(_tables(spark, location, *names), run_folder(spark, "orphan_rows"))

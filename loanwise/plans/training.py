@@ -115,6 +115,16 @@ def train_fpd_model(training_rows: DataFrame, folder: str, label: str = "is_fpd"
     )
 
 
+def test_scores(training_rows: DataFrame, folder: str, label: str = "is_fpd") -> DataFrame:
+    """The test loans of the run of ``train_fpd_model`` saved in ``folder``, scored by its model.
+
+    ``training_rows`` are those given to that run, which always split alike.
+    """
+    artifacts, model = load_artifacts(training_rows.sparkSession, folder)
+    keep = ("loan_id", label)
+    return score_tree_ensemble(pp.preprocess_features(customer_split(training_rows)[1], artifacts, keep), model, keep=keep)
+
+
 def fit_gbt_model(training_rows: DataFrame, folder: str, label: str = "is_fpd") -> tuple[TreeModel, DataFrame]:
     """Fit preprocessing and trees on all training rows; returns the model and its node table."""
     rows = training_rows.checkpoint()
