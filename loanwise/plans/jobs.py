@@ -33,6 +33,7 @@ from loanwise.sources import requests as sr
 from loanwise.sources.artifacts import load_artifacts
 from loanwise.sources.schemas import SOURCE_TABLES
 from loanwise.sources.tables import load_sources, read_tables
+from loanwise.streaming import monitoring as sm
 from loanwise.streaming import scoring as st
 
 # As-of date of the delinquency snapshot used by the feature table.
@@ -417,3 +418,17 @@ def score_request_stream_job(spark: SparkSession, location: str) -> DataFrame:
 def score_loan_stream_job(spark: SparkSession, location: str) -> DataFrame:
     folder = run_folder(spark, "score_loan_stream")
     return st.run_until_caught_up(st.loan_stream(spark, location), os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
+
+
+def score_request_latency_job(spark: SparkSession, location: str) -> DataFrame:
+    """Scoring requests per hour received, with the share of errors by kind."""
+    folder = run_folder(spark, "score_request_latency")
+    requests = sm.stream_table(spark, location, "score_requests")
+    return sm.run_request_monitor(requests, os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
+
+
+def loan_stacking_alerts_job(spark: SparkSession, location: str) -> DataFrame:
+    """Alerts for borrowers who are checked for credit again soon after funding."""
+    folder = run_folder(spark, "loan_stacking_alerts")
+    alerts = sm.stacking_alert_stream(spark, location)
+    return st.run_until_caught_up(alerts, os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
