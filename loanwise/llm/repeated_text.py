@@ -33,7 +33,8 @@ LENGTH = 50
 KEY_BYTES = 16
 # About this much text is keyed to one task.
 SLICE_BYTES = 20_000_000
-# Windows keyed at a time, and windows sorted together, in whole keys.
+# Windows keyed at a time, and windows sorted together.  These are whole keys;
+# one key with many more windows is sorted in portions.
 KEYED_WINDOWS, SORTED_WINDOWS = 1_000_000, 500_000
 LAST_ID = 2**63 - 1
 CUT = T.StructType([
@@ -116,6 +117,16 @@ def _per_row(packed: DataFrame, width: int) -> DataFrame:
     return packed.groupBy("pack").applyInPandas(unpack, "row long, values binary")
 
 
+def _portions(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray | slice]:
+    """The windows at ``at`` in portions to sort one by one; equal windows are in the same one."""
+    if len(at) <= 2 * SORTED_WINDOWS:
+        yield slice(None)
+        return
+    ends = mix(words_at(data, at) ^ mix(words_at(data, at + LENGTH // 2) ^ mix(words_at(data, at + LENGTH - 8))))
+    for _, portion in _by_slice(ends, 1 + len(at) // SORTED_WINDOWS):
+        yield portion
+
+
 def repeated_windows(segments: list[bytes], keys: np.ndarray, owners: np.ndarray) -> list[tuple[int, int, int]]:
     """``(segment, first byte, end)`` of the windows that a smaller owner's segment also has.
 
@@ -139,10 +150,14 @@ def repeated_windows(segments: list[bytes], keys: np.ndarray, owners: np.ndarray
         segment = np.repeat(np.arange(len(chosen)), counts)
         inner = np.arange(counts.sum()) - before[segment]
         at = inner + (before + np.arange(len(chosen)) * (LENGTH - 1))[segment]
-        sort, new = sort_suffixes(data, at, LENGTH)
         owner = owners[chosen][segment]
         least = np.empty_like(owner)
-        least[sort] = np.minimum.reduceat(owner[sort], np.flatnonzero(new))[np.cumsum(new) - 1]
+        for portion in _portions(data, at):
+            sort, new = sort_suffixes(data, at[portion], LENGTH)
+            own = owner[portion][sort]
+            first = np.empty_like(own)
+            first[sort] = np.minimum.reduceat(own, np.flatnonzero(new))[np.cumsum(new) - 1]
+            least[portion] = first
         hit = np.flatnonzero(least < owner)
         if len(hit):
             breaks = np.append(True, (np.diff(hit) > 1) | (np.diff(segment[hit]) > 0))

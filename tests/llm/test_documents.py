@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from loanwise.llm import repeated_text
 from loanwise.llm.near_duplicates import aligned_similarity, duplicate_classes, keep_one_per_class
 from loanwise.llm.packing import WordIds, pack_documents, plan_configurations
 from loanwise.llm.page_content import default_model, extract_pages
@@ -77,6 +78,28 @@ def test_suffixes_are_sorted(text):
     assert new.tolist() == [i == 0 or found[i] != found[i - 1] for i in range(len(found))]
 
 
+def test_one_key_with_very_many_windows(monkeypatch):
+    r = random.Random(8)
+    passage = _prose(9, 20).encode()
+    # Every segment holds part of the passage, between bytes of its own.
+    segments = []
+    for i in range(300):
+        low = r.randint(0, 30)
+        segments.append(b"%d" % i + r.randbytes(9) + passage[low:low + r.randint(40, 90)] + r.randbytes(9))
+    owners, keys = np.array(r.sample(range(1000), 300)), np.full(300, 7, np.uint64)
+    first, wanted = {}, set()
+    for owner, text in zip(owners.tolist(), segments, strict=True):
+        for at in range(len(text) - LENGTH + 1):
+            first[text[at:at + LENGTH]] = min(owner, first.get(text[at:at + LENGTH], owner))
+    for i, text in enumerate(segments):
+        wanted |= {(i, at) for at in range(len(text) - LENGTH + 1) if first[text[at:at + LENGTH]] < owners[i]}
+    for limit in (500_000, 200):
+        monkeypatch.setattr(repeated_text, "SORTED_WINDOWS", limit)
+        found = repeated_text.repeated_windows(segments, keys, owners)
+        assert {(i, at) for i, low, end in found for at in range(low, end - LENGTH + 1)} == wanted
+    assert len(wanted) > 1000
+
+
 def test_near_copies_share_a_class(spark):
     documents = _documents(spark)
     classes = {r.doc_id: r.class_id for r in duplicate_classes(documents).collect() if r.doc_id < 100}
