@@ -1,8 +1,9 @@
 """Feature tables of past days, one stored partition for each.
 
-The joins that no date changes run once.  A day then only adds its snapshots
-and replaces its own partition, so a run that stopped, or a day whose
-snapshots were corrected, is simply run again.
+The joins run once for up to ``DAYS_AT_ONCE`` days.  A day then only picks its
+snapshots from the joined rows, without a shuffle, and replaces its own
+partition, so a run that stopped, or a day whose snapshots were corrected, is
+simply run again.
 """
 
 from __future__ import annotations
@@ -10,13 +11,22 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanwise.plans.features import features_of_day, undated_features
 from loanwise.session import stored
 
+# Days whose snapshots are joined together.
+DAYS_AT_ONCE = 31
+# Days written at the same time, so that the last tasks of one leave no core idle.
+WRITES_AT_ONCE = 4
+# Rows in a file of the joined table; loans that match very many inquiries are read by several tasks.
+FILE_ROWS = 500_000
+
 
 def days_to_fill(snapshots: DataFrame) -> list[dt.date]:
     """The day after each calendar day that has snapshots."""
@@ -33,15 +43,21 @@ def backfill_loan_features(tables: dict[str, DataFrame], output: str, days: Iter
     spark = tables["loans"].sparkSession
     days = days_to_fill(tables["snapshots"]) if days is None else sorted(set(days))
     listed = spark.createDataFrame([(day,) for day in days], "as_of date")
-    undated = stored(undated_features(tables), "undated-features")
-    paths = [os.path.join(output, f"as_of={day}") for day in days]
-    for day, path in zip(days, paths, strict=True):
-        features_of_day(undated, tables["snapshots"], day).write.mode("overwrite").parquet(path)
+    paths = {day: os.path.join(output, f"as_of={day}") for day in days}
+    for first in range(0, len(days), DAYS_AT_ONCE):
+        some = days[first:first + DAYS_AT_ONCE]
+        undated = stored(undated_features(tables, some), "undated-features", FILE_ROWS)
+
+        def write(day: dt.date, undated: DataFrame = undated) -> None:
+            features_of_day(undated, day).write.mode("overwrite").parquet(paths[day])
+
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            list(pool.map(inheritable_thread_target(spark)(write), some))
     counts = ("feature_rows", "loans", "matched_loans", "late_loans")
     if not days:
         return listed.select("as_of", *[F.lit(0).cast("bigint").alias(c) for c in counts])
     per_loan = (
-        spark.read.option("basePath", output).parquet(*paths).groupBy(F.col("as_of").cast("date").alias("as_of"), "loan_id")
+        spark.read.option("basePath", output).parquet(*paths.values()).groupBy(F.col("as_of").cast("date").alias("as_of"), "loan_id")
         .agg(F.count(F.lit(1)).alias("feature_rows"), F.count("snapshot_date").alias("matched"),
              F.count_if(F.col("is_late") == 1).alias("late"))
     )

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from loanwise.operators.loans import snapshots_by_day
 from loanwise.plans import backfill, features, jobs, training
+from loanwise.session import stored as stored_table
 from oracle import bag_diff, rows_of_spark
 
 DAYS = [dt.date(2021, 12, 20), dt.date(2022, 1, 1)]
@@ -29,6 +31,25 @@ def test_a_day_run_again_changes_nothing(spark, sf001, scratch):
     assert backfill.backfill_loan_features(tables, scratch, []).count() == 0
 
 
+def test_a_day_picks_its_snapshots_without_a_shuffle(spark, sf001):
+    tables = jobs._tables(spark, sf001, *jobs.FEATURE_TABLES)
+    undated = stored_table(features.undated_features(tables, DAYS), "undated")
+    plan = features.features_of_day(undated, DAYS[0])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan
+    assert "Exchange" not in plan
+    assert "Join" not in plan
+
+
+def test_snapshots_are_listed_for_the_day_after_them(spark):
+    noon, last = dt.datetime(2021, 12, 19, 12), dt.datetime(2021, 12, 31, 23, 59, 59)
+    rows = [(1, noon, 5), (1, noon, 5), (1, last, None), (2, dt.datetime(2021, 12, 20), 7), (None, last, 8)]
+    snapshots = spark.createDataFrame(rows, "customer_id long, snapshot_date timestamp_ntz, days_since_due int").select(
+        "*", *[F.lit(None).cast("int").alias(c) for c in ("current_period", "last_balance", "loan_status")])
+    found = {r.customer_id: {day: [(x.snapshot_date, x.days_since_due) for x in listed] for day, listed in r.snapshots.items()}
+             for r in snapshots_by_day(snapshots, DAYS).collect()}
+    assert found == {1: {DAYS[0]: [(noon, 5)] * 2, DAYS[1]: [(last, None)]}, None: {DAYS[1]: [(last, 8)]}}
+
+
 def test_a_month_is_trained_on_outcomes_known_before_it(spark, scratch, monkeypatch):
     day = dt.datetime(2021, 1, 1)
     rows = [(i, i % 2 if i < 210 else 0, day + dt.timedelta(days=i)) for i in range(240)]
