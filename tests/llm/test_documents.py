@@ -187,7 +187,7 @@ def test_the_plan_covers_every_length(counts):
 def test_word_ids_equal_the_tokenizers_own():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words, tokenizer = WordIds(path), Tokenizer.from_file(path)
-    for text in ["It's A test.", "ΑΣ ΟΔΟΣ.", "<|endoftext|> hi", "a\x1cb\x85c\xa0d", " \r\n\t", "é é ²³¼", "İx 漢字 😀", ""]:
+    for text in ["It's A test.", "ΑΣ ΟΔΟΣ.", "<|endoftext|> hi", "a\x1cb\x85c\xa0d", " \r\n\t", "é é ²³¼", "İx 漢字 😀", "Word, WORD. a5 5a ªº. ß! İ. é\u0301 x-", ""]:
         assert words.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
