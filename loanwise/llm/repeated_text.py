@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from loanwise.llm.shingles import mix, text_batches
 from loanwise.llm.suffix_sort import sort_suffixes, words_at
+from loanwise.session import bound_python_batches
 
 LENGTH = 50
 KEY_BYTES = 16
@@ -35,7 +36,7 @@ KEY_BYTES = 16
 SLICE_BYTES = 20_000_000
 # Windows keyed at a time, and windows sorted together.  These are whole keys;
 # one key with many more windows is sorted in portions.
-KEYED_WINDOWS, SORTED_WINDOWS = 1_000_000, 500_000
+KEYED_WINDOWS, SORTED_WINDOWS = 250_000, 500_000
 LAST_ID = 2**63 - 1
 CUT = T.StructType([
     T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
@@ -62,8 +63,9 @@ def key_runs(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     sizes = np.array([len(r) for r in raw])
     ends = np.cumsum(sizes)
-    keys = np.concatenate([window_keys(data[at:at + KEYED_WINDOWS + LENGTH - 1])
-                           for at in range(0, len(data) - LENGTH + 1, KEYED_WINDOWS)])
+    keys = np.empty(len(data) - LENGTH + 1, np.uint64)
+    for at in range(0, len(keys), KEYED_WINDOWS):
+        keys[at:at + KEYED_WINDOWS] = window_keys(data[at:at + KEYED_WINDOWS + LENGTH - 1])
     owner = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)[:len(keys)]
     # The last places of a text start no whole window.
     last = np.maximum(ends[:, None] - np.arange(1, LENGTH), (ends - sizes)[:, None])[sizes > 0]
@@ -311,6 +313,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     Where ``documents`` has no other columns, its texts are shuffled once and
     both joins read that shuffle.
     """
+    bound_python_batches(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     covered = repeated_spans(rows, 1 + size // SLICE_BYTES)

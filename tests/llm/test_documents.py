@@ -6,9 +6,11 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanwise.llm import repeated_text
@@ -20,6 +22,7 @@ from loanwise.llm.page_tree import PageTree
 from loanwise.llm.quality_model import ByteNetwork, fit_quality, keep_quality, quality_score
 from loanwise.llm.repeated_text import LENGTH, cut_repeats, remove_repeats
 from loanwise.llm.suffix_sort import sort_suffixes
+from loanwise.session import BATCH_BYTES, BATCH_KEY
 
 SCHEMA = "doc_id long, text string, row string, n_chars long"
 
@@ -67,6 +70,29 @@ def test_repeated_passages_match_a_plain_search(spark):
     assert remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    before = spark.conf.get(BATCH_KEY, None)
+    spark.conf.unset(BATCH_KEY)
+    texts = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('many words ', 10000)").alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    try:
+        remove_repeats(texts.limit(1))
+        found = [r.size for r in texts.mapInPandas(sizes, "size long").collect()]
+        assert sum(found) == 400 * 110_000
+        assert max(found) <= BATCH_BYTES + 110_000
+        spark.conf.set(BATCH_KEY, "1000000")
+        remove_repeats(texts.limit(1))
+        assert spark.conf.get(BATCH_KEY) == "1000000"
+    finally:
+        spark.conf.unset(BATCH_KEY)
+        if before:
+            spark.conf.set(BATCH_KEY, before)
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.text("ab", min_size=60, max_size=400))
 def test_suffixes_are_sorted(text):
