@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loanwise.llm.shingles import mix, shingle_hashes, text_batches
 from loanwise.llm.storage import stored
 from loanwise.operators.components import connected_components
+from loanwise.session import bound_python_batches
 
 SIMILARITY = 0.8
 # (sketches, runs in a sketch, fewest and most runs of the texts that get them).  Long
@@ -30,6 +31,8 @@ SKETCH_KINDS = ((16, 3, 1, 20), (24, 5, 16, 2**62))
 # A sketch first looks at about so many of a text's smallest runs.
 LOOKED_AT = 14
 SIGNATURE_WORDS = 16
+# Texts are sketched together up to about this many characters; hashing takes some 40 times as much memory.
+SKETCHED_CHARS = 500_000
 # Up to so many ids of texts to compare are broadcast, so that only those texts are shuffled.
 BROADCAST_IDS = 1_000_000
 # Texts of one sketch are paired in blocks of about this many.
@@ -129,7 +132,7 @@ def document_sketches(documents: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
-            for low, high in text_batches(texts):
+            for low, high in text_batches(texts, SKETCHED_CHARS):
                 runs, owner = shingle_hashes(texts[low:high])
                 rows: list = [None] * (high - low)
                 signatures: list = [None] * (high - low)
@@ -239,6 +242,7 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
     of a large class in proportion to its size, not to its square.  All texts
     that share a sketch and are still in different classes are compared next.
     """
+    bound_python_batches(documents.sparkSession)
     named = documents.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("id"), "text")
     sketched = stored(document_sketches(named), "sketches")
     texts = sketched.groupBy("digest").agg(

@@ -13,13 +13,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanwise.session import bound_python_batches
+
 # A chunk starts every STEP bytes and reaches REACH bytes into the next one.
 STEP, REACH = 256, 8
 # Filters span three blocks of four bytes and move one block at a time.
 BLOCK, SPAN = 4, 3
 EMBEDDED, FILTERS = 6, 24
 # Chunks whose responses are in memory together.
-CHUNK_BATCH = 2048
+CHUNK_BATCH = 256
 # The network is fitted on at most this many labelled documents of each label.
 FIT_ROWS = 3000
 
@@ -158,6 +160,7 @@ def quality_score(text: Column, network: ByteNetwork) -> Column:
 
 def keep_quality(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that score at least ``least``, with all their columns; all of them without labels."""
+    bound_python_batches(documents.sparkSession)
     network = fit_quality(documents, labels)
     return documents.filter(quality_score(F.col("text"), network) >= least)
 

@@ -301,6 +301,10 @@ def cut_spans(texts: pd.Series, spans: pd.Series, copies: pd.Series) -> pd.DataF
     return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
 
+# A filter on the result would otherwise cut every text again, in a second Python worker for each task.
+cut_spans = cut_spans.asNondeterministic()
+
+
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """``(document, cut)`` for every row: the row itself and what is left of its text.
 

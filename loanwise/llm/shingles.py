@@ -57,12 +57,12 @@ def shingle_hashes(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.nda
     return mix(runs[kept]), owner[kept]
 
 
-def text_batches(texts: list[str]) -> list[tuple[int, int]]:
-    """Consecutive ranges of texts of about ``BATCH_BYTES`` characters, one text at least."""
+def text_batches(texts: list[str], size: int = BATCH_BYTES) -> list[tuple[int, int]]:
+    """Consecutive ranges of texts of about ``size`` characters, one text at least."""
     ranges, first, held = [], 0, 0
     for at, text in enumerate(texts):
         held += len(text)
-        if held >= BATCH_BYTES:
+        if held >= size:
             ranges.append((first, at + 1))
             first, held = at + 1, 0
     return ranges + ([(first, len(texts))] if first < len(texts) else [])

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanwise.llm import repeated_text
-from loanwise.llm.near_duplicates import aligned_similarity, duplicate_classes, keep_one_per_class
+from loanwise.llm.near_duplicates import aligned_similarity, document_sketches, duplicate_classes, keep_one_per_class
 from loanwise.llm.packing import WordIds, pack_documents, plan_configurations
 from loanwise.llm.page_content import default_model, extract_pages
 from loanwise.llm.page_samples import labelled_pages
@@ -93,6 +94,34 @@ def test_long_texts_reach_python_in_small_batches(spark):
             spark.conf.set(BATCH_KEY, before)
 
 
+def test_texts_are_cut_once(spark):
+    plan = remove_repeats(_documents(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_sketches_need_little_memory_beside_their_texts(spark):
+    texts = spark.createDataFrame([(i, _prose(i, 5000)) for i in range(150)], "id long, text string").coalesce(1)
+
+    class Traced:
+        """Runs the sketches in this process, where their memory can be seen."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, work, schema):
+            batch = texts.toPandas()
+            tracemalloc.start()
+            try:
+                rows = sum(len(found) for found in work(iter([batch])))
+                return rows, tracemalloc.get_traced_memory()[1], batch["text"].str.len().sum()
+            finally:
+                tracemalloc.stop()
+
+    rows, peak, size = document_sketches(Traced())
+    assert rows == 150 and size > 4_000_000
+    assert peak < 10 * size
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.text("ab", min_size=60, max_size=400))
 def test_suffixes_are_sorted(text):
